@@ -20,7 +20,7 @@ RESULTS_SCHEMA = T.StructType([
     T.StructField("prediction", T.DoubleType()),
     T.StructField("probability", T.ArrayType(T.DoubleType())),
     T.StructField("dataset_type", T.StringType()),
-    T.StructField("scored_at", T.TimestampType()),
+    T.StructField("scored_at", T.TimestampNTZType()),
 ])
 
 
@@ -29,6 +29,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_files(data_dir: str, name: str) -> str:
+    """A path pattern matching exactly the file(s) of table ``name``.
+
+    Streaming file sources watch a folder or a pattern, not a single file; the
+    one-character class turns the table's path into a pattern without widening it.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              header: bool = True) -> DataFrame:
     """Read a headed CSV file or folder.
@@ -43,12 +52,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 
 
 def read_results(spark: SparkSession, path: str, dataset_type: str | None = "TEST",
-                 schema: T.StructType | None = RESULTS_SCHEMA) -> DataFrame:
+                 schema: T.StructType | None = None) -> DataFrame:
     """Load a saved scored-rows folder, optionally keeping only one split.
 
     The filter on ``dataset_type`` is an exact, case-sensitive match and is pushed
     into the Parquet scan; with a folder partitioned by ``dataset_type`` it prunes
-    whole partitions.  Repeated rows are kept.
+    whole partitions.  Repeated rows are kept.  The saved schema is used as it is
+    unless ``schema`` (for example :data:`RESULTS_SCHEMA`) is given.
     """
     reader = spark.read
     if schema is not None:
