@@ -68,10 +68,15 @@ def effective_params(model: str, params: dict) -> dict:
     """Parameters that can change the fitted model.
 
     L-BFGS ignores the step size, so MLP candidates differing only in ``stepSize``
-    give identical networks and are fitted once.
+    give identical networks and are fitted once.  ``blockSize`` only decides how
+    many rows are stacked into one matrix product (the gradient is the same sum
+    over all rows), so the network is always trained with blocks of 128 rows.
     """
-    if model == "mlp" and params.get("solver", "l-bfgs") == "l-bfgs":
-        return {k: v for k, v in params.items() if k != "stepSize"}
+    if model == "mlp":
+        dropped = {"blockSize"}
+        if params.get("solver", "l-bfgs") == "l-bfgs":
+            dropped.add("stepSize")
+        return {k: v for k, v in params.items() if k not in dropped}
     return dict(params)
 
 
