@@ -275,8 +275,7 @@ def run_all_tuned(spark: SparkSession, data_dir: str, out_root: str | None = Non
     taxa = read_table(spark, data_dir, "taxa")
     data = prepare_labelled(specimens, taxa)
     try:
-        return [tuned.run_tuned(model, specimens, taxa, f"{out_root}/{model}", data=data)
-                for model in MODELS]
+        return tuned.run_many(MODELS, specimens, taxa, out_root, data)
     finally:
         data.release()
 
