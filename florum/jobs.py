@@ -87,6 +87,11 @@ def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.roc_auc_binned(_saved(spark, data_dir))
 
 
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, TEST rows binned by the predicted class's probability, with accuracy per bin."""
+    return metrics.calibration(_saved(spark, data_dir))
+
+
 def train_test_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """TRAIN accuracy minus TEST accuracy per run."""
     return metrics.train_test_gap(_saved(spark, data_dir))

@@ -162,3 +162,18 @@ def misclassified_rows(saved: DataFrame, dataset_type: str = "TEST") -> DataFram
     return rows.select("run_id", "model", "specimen_id", "species", "label", "prediction",
                        array_at("probability", "prediction").alias("confidence"),
                        array_at("probability", "label").alias("true_probability"))
+
+
+def calibration(saved: DataFrame, dataset_type: str = "TEST", bins: int = 10) -> DataFrame:
+    """Rows of each run binned by the probability of the predicted class.
+
+    Per run and bin: rows, mean confidence and accuracy.  A well-calibrated model
+    has accuracy close to its mean confidence in every bin.  One aggregate with at
+    most runs x bins output rows.
+    """
+    rows = saved.filter(F.col("dataset_type") == dataset_type)
+    confidence = array_at("probability", "prediction")
+    binned = F.least(F.floor(confidence * bins), F.lit(bins - 1)).cast("int")
+    return (rows.groupBy("run_id", "model", binned.alias("bin"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(confidence).alias("mean_confidence"),
+                 F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
@@ -74,25 +77,31 @@ def decision_grid(data: LabelledData, pairs: list[tuple[str, str]] | None = None
     used = sorted({name for pair in pairs for name in pair})
     bounds = data.rows.agg(*[F.percentile_approx(name, list(quantiles)).alias(name)
                              for name in used]).first()
-    grids = []
-    for x_name, y_name in pairs:
+
+    def mesh_for(x_name: str, y_name: str) -> DataFrame:
         (x_lo, x_hi), (y_lo, y_hi) = bounds[x_name], bounds[y_name]
         cell = F.col("id")
-        mesh = spark.range(steps * steps).select(
+        return spark.range(steps * steps).select(
             (F.lit(x_lo) + (F.lit(x_hi) - F.lit(x_lo)) * (cell % steps) / (steps - 1))
             .alias(x_name),
             (F.lit(y_lo) + (F.lit(y_hi) - F.lit(y_lo)) * F.floor(cell / steps) / (steps - 1))
             .alias(y_name))
-        for name in model_names:
-            estimator, scaling = _pair_estimator(name, data.num_classes)
-            stages = [*feature_stages([x_name, y_name], scaling), estimator]
-            fitted = Pipeline(stages=stages).fit(data.rows)
-            scored = fitted.transform(mesh)
-            grids.append(scored.select(
-                F.lit(f"{x_name}/{y_name}").alias("pair"), F.lit(name).alias("model"),
-                F.lit(x_name).alias("x_feature"), F.lit(y_name).alias("y_feature"),
-                F.col(x_name).alias("x"), F.col(y_name).alias("y"),
-                F.col("prediction"), class_of("prediction", data.classes).alias("species")))
+
+    def one(task: tuple[str, str, str]) -> DataFrame:
+        x_name, y_name, name = task
+        estimator, scaling = _pair_estimator(name, data.num_classes)
+        fitted = Pipeline(stages=[*feature_stages([x_name, y_name], scaling), estimator]).fit(
+            data.rows)
+        return fitted.transform(mesh_for(x_name, y_name)).select(
+            F.lit(f"{x_name}/{y_name}").alias("pair"), F.lit(name).alias("model"),
+            F.lit(x_name).alias("x_feature"), F.lit(y_name).alias("y_feature"),
+            F.col(x_name).alias("x"), F.col(y_name).alias("y"),
+            F.col("prediction"), class_of("prediction", data.classes).alias("species"))
+
+    # The fits are independent chains of small jobs; run them side by side.
+    tasks = [(x, y, name) for x, y in pairs for name in model_names]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        grids = list(pool.map(inheritable_thread_target(spark)(one), tasks))
     out = grids[0]
     for g in grids[1:]:
         out = out.unionByName(g)
