@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from florum.operators import metrics, predictions, profile, roc, split
 from florum.operators.labels import label_index as label_index_table
 from florum.operators.scaling import MINMAX, STANDARD, scaled_columns
-from florum.operators.specimens import labelled_rows, validate_specimens
+from florum.operators.specimens import labelled_rows, validate_specimens, write_validated
 from florum.plans import deploy, single, sweeps, tuned
 from florum.plans.grids import MODELS, REPORTED, candidates
 from florum.plans.prepare import LabelledData, featurize, prepare_labelled
@@ -112,13 +112,14 @@ def preview_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_specimen_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every specimen row with its resolved class and rejection reason.
 
-    Rejected rows are also written, with their reason, to a quarantine table.
+    All rows are written in one pass, the rejected ones (with their reason) to
+    their own quarantine folder, and the written rows are returned.
     """
     checked = validate_specimens(read_table(spark, data_dir, "specimens"),
                                  read_table(spark, data_dir, "taxa"))
-    write_parquet(checked.filter(F.col("reason").isNotNull()),
-                  work_path(spark, "specimen_quarantine"))
-    return checked.select("specimen_id", "species", "class", "reason")
+    path = work_path(spark, "validated_specimens")
+    write_validated(checked, path)
+    return spark.read.parquet(path).select("specimen_id", "species", "class", "reason")
 
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +200,11 @@ def fit_gaussian_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial naive Bayes on min-max TRAIN rows: log prior and log weights per class."""
-    return single.naive_bayes_weights(_prepared(spark, data_dir))
+    data = _prepared(spark, data_dir)
+    table = single.naive_bayes_weights(data)
+    rows = table.collect()
+    data.release()
+    return spark.createDataFrame(rows, table.schema)
 
 
 def compare_naive_bayes_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,8 +255,9 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated F1 of every naive Bayes smoothing candidate, winner marked."""
-    job = _tuned("naive_bayes", spark, data_dir)
-    t = job.tuning
+    data = _prepared(spark, data_dir)
+    t = tuned.naive_bayes_grid(data)
+    data.release()
     rows = [(i, float(c["smoothing"]), *[float(v) for v in folds], float(mean),
              i == t.best_index)
             for i, (c, folds, mean) in enumerate(zip(t.candidates, t.fold_scores, t.mean_scores))]
@@ -305,9 +311,17 @@ def best_params_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- sweeps ---------------------------------------------------------------------
 
 def _sweeper(spark: SparkSession, data_dir: str) -> sweeps.LogisticSweeper:
+    """Standardised TRAIN and TEST rows cached for the sweep's many fits.
+
+    The sweeper keeps its own cached copies, so the prepared rows are released.
+    """
     data = _prepared(spark, data_dir)
     prepared, _ = featurize(data, STANDARD)
-    return sweeps.LogisticSweeper(prepared)
+    sweeper = sweeps.LogisticSweeper(prepared)
+    sweeper.train.count()
+    sweeper.test.count()
+    data.release()
+    return sweeper
 
 
 def sweep_reg_param(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,13 +30,16 @@ class LabelledData:
     rows: DataFrame
     classes: list[str]
     features: list[str]
+    cached: DataFrame | None = None
 
     @property
     def num_classes(self) -> int:
         return len(self.classes)
 
     def release(self) -> None:
-        self.rows.unpersist()
+        """Drop the cached rows (the DataFrames stay usable and recompute if needed)."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def prepare_labelled(specimens: DataFrame, taxa: DataFrame, features: list[str] = FEATURES,
@@ -56,7 +59,7 @@ def prepare_labelled(specimens: DataFrame, taxa: DataFrame, features: list[str]
             .sortWithinPartitions("specimen_id", *features, "species")
             .persist(StorageLevel.MEMORY_AND_DISK))
     classes = class_names(rows)
-    return LabelledData(with_label(rows, classes), classes, list(features))
+    return LabelledData(with_label(rows, classes), classes, list(features), cached=rows)
 
 
 def featurize(data: LabelledData, scaling: str) -> tuple[DataFrame, PipelineModel]:

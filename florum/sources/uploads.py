@@ -61,42 +61,54 @@ def _utc_timestamp(text: Column) -> Column:
     return F.try_make_timestamp_ntz(*parts)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, keep_skipped: bool = True) -> DataFrame:
     """Every line with its ``outcome`` (parsed, quarantined, skipped), ``reason`` and typed fields.
 
     Works on a batch or a streaming DataFrame of ``(file_name, line_no, line)``;
-    it does not de-duplicate (see :func:`distinct_lines`).
+    it does not de-duplicate (see :func:`distinct_lines`).  Built as staged
+    projections so each field is trimmed, checked and converted exactly once.
     """
-    stripped = _trim_space(F.regexp_replace(F.col("line"), "^﻿", ""))
+    stripped = _trim_space(F.regexp_replace(F.col("line"), "^\ufeff", ""))
+    skip = (stripped == "") | (stripped == HEADER)
+    staged = lines.select("file_name", "line_no", "line", skip.alias("_skip"))
+    if not keep_skipped:
+        staged = staged.filter(~F.col("_skip"))
     fields = F.split(F.col("line"), ",", -1)
-    field = {name: _trim_space(F.get(F.col("_f"), i)) for i, name in enumerate(FIELDS)}
+    staged = staged.select("*", F.size(fields).alias("_n"),
+                           *[_trim_space(F.get(fields, i)).alias(f"_{name}")
+                             for i, name in enumerate(FIELDS)])
+
+    def raw(name: str) -> F.Column:
+        return F.col(f"_{name}")
+
+    typed = staged.select(
+        "file_name", "line_no", "line", "_skip", "_n",
+        *[raw(name).try_cast("bigint").alias(name) for name in ["specimen_id", "site_id"]],
+        *[(raw(name).rlike(INTEGER)).alias(f"_{name}_int") for name in ["specimen_id", "site_id"]],
+        *[F.when(raw(name) != "", raw(name).try_cast("double")).alias(name)
+          for name in MEASUREMENTS],
+        *[((raw(name) == "") | raw(name).rlike(DECIMAL)).alias(f"_{name}_ok")
+          for name in MEASUREMENTS],
+        F.when(raw("species") != "", raw("species")).alias("species"),
+        F.when(raw("measured_at").rlike(TIMESTAMP), _utc_timestamp(raw("measured_at")))
+        .alias("measured_at"))
 
-    ids = {name: field[name].try_cast("bigint") for name in ["specimen_id", "site_id"]}
-    id_ok = {name: field[name].rlike(INTEGER) & ids[name].isNotNull() for name in ids}
-    measure = {name: F.when(field[name] != "", field[name].try_cast("double"))
-               for name in MEASUREMENTS}
     measure_ok = F.lit(True)
     for name in MEASUREMENTS:
-        measure_ok = measure_ok & ((field[name] == "") | field[name].rlike(DECIMAL))
-    measured_at = F.when(field["measured_at"].rlike(TIMESTAMP), _utc_timestamp(field["measured_at"]))
-    species = F.when(field["species"] != "", field["species"])
-
-    reason = (F.when(F.size("_f") != len(FIELDS), F.lit("field_count"))
-              .when(~id_ok["specimen_id"], F.lit("bad_specimen_id"))
-              .when(~id_ok["site_id"], F.lit("bad_site_id"))
+        measure_ok = measure_ok & F.col(f"_{name}_ok")
+    reason = (F.when(F.col("_n") != len(FIELDS), F.lit("field_count"))
+              .when(~F.col("_specimen_id_int") | F.col("specimen_id").isNull(),
+                    F.lit("bad_specimen_id"))
+              .when(~F.col("_site_id_int") | F.col("site_id").isNull(), F.lit("bad_site_id"))
               .when(~measure_ok, F.lit("bad_measurement"))
-              .when(measured_at.isNull(), F.lit("bad_measured_at")))
-    skip = (stripped == "") | (stripped == HEADER)
-    outcome = (F.when(skip, F.lit(SKIPPED)).when(F.col("reason").isNull(), F.lit(PARSED))
-               .otherwise(F.lit(QUARANTINED)))
-    typed = lines.select("file_name", "line_no", "line", fields.alias("_f"))
+              .when(F.col("measured_at").isNull(), F.lit("bad_measured_at")))
     checked = typed.select(
-        "file_name", "line_no", "line",
-        ids["specimen_id"].alias("specimen_id"), ids["site_id"].alias("site_id"),
-        *[measure[name].alias(name) for name in MEASUREMENTS],
-        species.alias("species"), measured_at.alias("measured_at"),
-        F.when(~skip, reason).alias("reason"))
-    return checked.withColumn("outcome", outcome)
+        "file_name", "line_no", "line", "specimen_id", "site_id", *MEASUREMENTS, "species",
+        "measured_at", "_skip", F.when(~F.col("_skip"), reason).alias("reason"))
+    outcome = (F.when(F.col("_skip"), F.lit(SKIPPED))
+               .when(F.col("reason").isNull(), F.lit(PARSED))
+               .otherwise(F.lit(QUARANTINED)))
+    return checked.withColumn("outcome", outcome).drop("_skip")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -124,7 +136,7 @@ def write_parsed_uploads(lines: DataFrame, path: str) -> tuple[str, str]:
     ``outcome=quarantined`` of ``path`` (replacing earlier output); skipped lines
     are not written.  Returns the two folder paths.
     """
-    checked = classify_lines(distinct_lines(lines)).filter(F.col("outcome") != SKIPPED)
+    checked = classify_lines(distinct_lines(lines), keep_skipped=False)
     (checked.select(*PARSED_COLUMNS, "line", "reason", "outcome")
      .write.mode("overwrite").partitionBy("outcome").parquet(path))
     return f"{path}/outcome={PARSED}", f"{path}/outcome={QUARANTINED}"

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from florum.sources.uploads import (PARSED, PARSED_COLUMNS, QUARANTINE_COLUMNS, QUARANTINED,
-                                    SKIPPED, classify_lines)
+                                    classify_lines)
 
 UPLOAD_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -51,7 +51,7 @@ def start_upload_parsing(spark: SparkSession, source: str, out_dir: str, checkpo
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(source).select("file_name", "line_no", "line").dropDuplicates()
-    checked = classify_lines(lines).filter(F.col("outcome") != SKIPPED)
+    checked = classify_lines(lines, keep_skipped=False)
     writer = (checked.writeStream.foreachBatch(_write_batch(out_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
