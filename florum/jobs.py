@@ -9,7 +9,6 @@ return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from florum.operators import metrics, predictions, profile, roc, split
 from florum.operators.labels import label_index as label_index_table

@@ -50,7 +50,10 @@ def start_upload_parsing(spark: SparkSession, source: str, out_dir: str, checkpo
     reader = spark.readStream.schema(UPLOAD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(source).select("file_name", "line_no", "line").dropDuplicates()
+    # Copies are whole-row identical, so keying the state on (file_name, line_no)
+    # alone gives the same result while keeping the line text out of the state store.
+    lines = (reader.parquet(source).select("file_name", "line_no", "line")
+             .dropDuplicates(["file_name", "line_no"]))
     checked = classify_lines(lines, keep_skipped=False)
     writer = (checked.writeStream.foreachBatch(_write_batch(out_dir))
               .option("checkpointLocation", checkpoint))
