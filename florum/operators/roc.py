@@ -10,6 +10,10 @@ so the running totals are computed as a distributed prefix sum instead:
 distinct scores are range-partitioned (balanced by sampling, so one huge run is
 spread over many tasks), each partition sums locally in sorted order, and a
 small table of per-partition totals supplies each partition's offset.
+
+The approximate area needs no running totals over rows at all: it counts rows in
+score cells and refines only the cells that could make the error exceed the
+tolerance (see :func:`roc_auc_binned`).
 """
 
 from __future__ import annotations
@@ -125,26 +129,85 @@ def roc_auc(saved: DataFrame, dataset_type: str = "TEST") -> DataFrame:
     return _area(rows, totals)
 
 
-def roc_auc_binned(saved: DataFrame, dataset_type: str = "TEST", bins: int = 10_000) -> DataFrame:
-    """Approximate area from scores rounded down to ``bins`` equal-width bins.
-
-    One aggregate to at most runs x classes x bins rows, then a window over at
-    most ``bins`` rows per (run, class): the cost no longer depends on how many
-    rows a run has.  Pairs inside one bin count a half, which is the only error.
-    """
+def _scored_rows(saved: DataFrame, dataset_type: str) -> DataFrame:
     rows = saved.filter(F.col("dataset_type") == dataset_type).select(
         "run_id", "label", F.posexplode("probability").alias("class_index", "score"))
-    is_pos = F.col("label") == F.col("class_index")
-    binned = F.least(F.greatest(F.floor(F.col("score") * bins), F.lit(0)), F.lit(bins - 1))
-    counts = (rows.groupBy("run_id", "class_index", binned.alias("bin"))
-              .agg(F.sum(is_pos.cast("long")).alias("pos"),
-                   F.sum((~is_pos).cast("long")).alias("neg")))
-    down = Window.partitionBy(*KEYS).orderBy(F.desc("bin")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    everything = Window.partitionBy(*KEYS)
-    running = counts.select(*KEYS, "pos", "neg",
-                            F.sum("pos").over(down).alias("cum_pos"),
-                            F.sum("pos").over(everything).alias("total_pos"),
-                            F.sum("neg").over(everything).alias("total_neg"))
-    totals = running.select(*KEYS, "total_pos", "total_neg").distinct()
-    return _area(running, totals)
+    return rows.select("run_id", "class_index", "score",
+                       (F.col("label") == F.col("class_index")).alias("is_pos"))
+
+
+def _cell(level: int, bins: int) -> F.Column:
+    """Grid cell of a score at refinement ``level``: width bins**-(level + 1).
+
+    Multiplying by a positive constant and flooring is monotone, so cells never
+    reorder scores.
+    """
+    return F.floor(F.col("score") * float(bins) ** (level + 1)).cast("long")
+
+
+def roc_auc_binned(saved: DataFrame, dataset_type: str = "TEST", bins: int = 10_000,
+                   tolerance: float = 0.005, max_levels: int = 3) -> DataFrame:
+    """Approximate one-vs-rest area with a guaranteed error bound, from aggregates only.
+
+    Scores are counted in cells of width 1/bins.  Pairs in different cells are
+    ordered exactly; pairs inside one cell count a half, which is exact when the
+    cell holds one distinct score or only one kind of row.  The worst-case error of
+    a (run, class) is therefore half the mixed pairs inside cells whose scores
+    differ, divided by P x N.  Where that exceeds ``tolerance``, just those cells
+    are refined to a grid ``bins`` times finer, up to ``max_levels`` levels.
+
+    Each level is one aggregate over the rows (or the rows of refined cells) to at
+    most runs x classes x bins cells per refined parent, plus windows over at most
+    ``bins`` cells; no step depends on how many rows a run has.
+    """
+    spark = saved.sparkSession
+    checkpoint_root(spark)
+    rows = _scored_rows(saved, dataset_type)
+    parent = ["run_id", "class_index", "parent"]
+    region = None
+    won_parts = []
+    totals = None
+    for level in range(max_levels):
+        active = rows.withColumn("parent", F.lit(0).cast("long") if level == 0
+                                 else _cell(level - 1, bins))
+        if region is not None:
+            active = active.join(F.broadcast(region) if region.count() <= 200_000 else region,
+                                 parent)
+        cells = (active.groupBy(*parent, _cell(level, bins).alias("cell"))
+                 .agg(F.sum(F.col("is_pos").cast("long")).alias("pos"),
+                      F.sum((~F.col("is_pos")).cast("long")).alias("neg"),
+                      F.min("score").alias("lo"), F.max("score").alias("hi"))
+                 .checkpoint(eager=True))
+        if totals is None:
+            totals = cells.groupBy(*KEYS).agg(F.sum("pos").alias("total_pos"),
+                                              F.sum("neg").alias("total_neg"))
+        above = (Window.partitionBy(*parent).orderBy(F.desc("cell"))
+                 .rowsBetween(Window.unboundedPreceding, -1))
+        ordered = cells.withColumn("pos_above", F.coalesce(F.sum("pos").over(above), F.lit(0)))
+        mixed = (F.col("pos") > 0) & (F.col("neg") > 0) & (F.col("hi") > F.col("lo"))
+        half = F.col("pos") * F.col("neg") / 2.0
+        bound = (ordered.filter(mixed).groupBy(*KEYS).agg(F.sum(half).alias("slack"))
+                 .join(totals, KEYS)
+                 .filter(F.col("slack") > tolerance * F.col("total_pos") * F.col("total_neg")))
+        last = level == max_levels - 1
+        to_refine = (ordered.filter(mixed).join(bound.select(*KEYS), KEYS)
+                     .select(*parent, "cell"))
+        if last:
+            refined = F.lit(False)
+        else:
+            ordered = (ordered.join(to_refine.withColumn("_refined", F.lit(True)),
+                                    [*parent, "cell"], "left"))
+            refined = F.coalesce(F.col("_refined"), F.lit(False))
+        won = F.col("neg") * F.col("pos_above") + F.when(refined, F.lit(0.0)).otherwise(half)
+        won_parts.append(ordered.groupBy(*KEYS).agg(F.sum(won).alias("won")))
+        refine = to_refine.select(*KEYS, F.col("cell").alias("parent"))
+        if last or refine.count() == 0:
+            break
+        region = refine
+    won_total = won_parts[0]
+    for part in won_parts[1:]:
+        won_total = won_total.unionByName(part)
+    won_total = won_total.groupBy(*KEYS).agg(F.sum("won").alias("won"))
+    usable = totals.filter((F.col("total_pos") > 0) & (F.col("total_neg") > 0))
+    return (won_total.join(usable, KEYS)
+            .select(*KEYS, (F.col("won") / (F.col("total_pos") * F.col("total_neg"))).alias("auc")))

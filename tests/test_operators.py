@@ -213,3 +213,25 @@ def test_repeated_rows_are_each_scored(spark):
 
 def test_grid_ties_go_to_the_first_candidate():
     assert best_position([0.8, 0.9, 0.9, 0.7]) == 1
+
+
+def test_binned_area_refines_until_exact(spark):
+    rnd = random.Random(11)
+    rows = []
+    for _ in range(600):
+        label = rnd.randrange(2)
+        score = round(min(1.0, max(0.0, rnd.gauss(0.6 if label else 0.4, 0.2))), 3)
+        rows.append((1, label, [1 - score, score]))
+    saved = _saved(spark, rows)
+    exact = {r["class_index"]: r["auc"] for r in roc.roc_auc(saved).collect()}
+    coarse = {r["class_index"]: r["auc"] for r in
+              roc.roc_auc_binned(saved, bins=4, tolerance=1.0, max_levels=1).collect()}
+    refined = {r["class_index"]: r["auc"] for r in
+               roc.roc_auc_binned(saved, bins=10, tolerance=0.0, max_levels=6).collect()}
+    assert abs(coarse[1] - exact[1]) > 1e-4
+    for k in (0, 1):
+        assert refined[k] == pytest.approx(exact[k], abs=1e-12)
+    bounded = {r["class_index"]: r["auc"] for r in
+               roc.roc_auc_binned(saved, bins=4, tolerance=0.005, max_levels=4).collect()}
+    for k in (0, 1):
+        assert abs(bounded[k] - exact[k]) <= 0.005
