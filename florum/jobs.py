@@ -18,7 +18,7 @@ from florum.plans import deploy, single, sweeps, tuned
 from florum.plans.grids import MODELS, REPORTED, candidates
 from florum.plans.prepare import LabelledData, featurize, prepare_labelled
 from florum.session import work_path
-from florum.sources.tables import read_results, read_table, write_parquet
+from florum.sources.tables import read_csv, read_results, read_table, write_csv, write_parquet
 from florum.sources.uploads import PARSED_COLUMNS, write_parsed_uploads
 
 
@@ -101,6 +101,13 @@ def read_results_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_results(spark, f"{data_dir.rstrip('/')}/saved_predictions.parquet", "TEST")
 
 
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Specimens written as a headed CSV folder and read back with their fixed schema."""
+    specimens = read_table(spark, data_dir, "specimens")
+    path = write_csv(specimens, work_path(spark, "specimens_csv"))
+    return read_csv(spark, path, schema=specimens.schema)
+
+
 def preview_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 saved scored rows in a repeatable order."""
     return predictions.preview_scored_rows(_saved(spark, data_dir))

@@ -38,6 +38,20 @@ def table_files(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
+# CSV dialect used for reading and writing: RFC 4180 quoting (a quote inside a
+# quoted field is doubled), fields may span lines, surrounding blanks are kept
+# (raw labels carry them), and timestamps keep microseconds.
+CSV_OPTIONS = {
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              header: bool = True) -> DataFrame:
     """Read a headed CSV file or folder.
@@ -45,12 +59,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     With a schema the file is parsed in one pass and types are fixed; without one
     Spark infers types, which costs an extra pass over the data.
     """
-    reader = spark.read.option("header", header).option("mode", "PERMISSIVE")
+    reader = spark.read.options(**CSV_OPTIONS).option("header", header).option("mode", "PERMISSIVE")
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
 
 
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a headed CSV folder, replacing earlier output there."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", True).csv(path)
+    return path
+
+
 def read_results(spark: SparkSession, path: str, dataset_type: str | None = "TEST",
                  schema: T.StructType | None = None) -> DataFrame:
     """Load a saved scored-rows folder, optionally keeping only one split.
