@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from florum.operators import metrics, predictions, profile, roc, split
+from florum.operators import metrics, predictions, profile, quality, roc, split
 from florum.operators.labels import label_index as label_index_table
 from florum.operators.scaling import MINMAX, STANDARD, scaled_columns
 from florum.operators.specimens import labelled_rows, validate_specimens, write_validated
@@ -160,6 +160,16 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
                           keep=["specimen_id", "class"])
 
 
+def measurement_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload batch: usable rows, rows with a value likely typed in mm, rows with a zero."""
+    specimens = read_table(spark, data_dir, "specimens")
+    rows = labelled_rows(specimens.select("specimen_id", "species", "source_file",
+                                          "sepal_length", "sepal_width", "petal_length",
+                                          "petal_width"),
+                         read_table(spark, data_dir, "taxa"), keep=["source_file"])
+    return quality.measurement_anomalies(rows, "source_file")
+
+
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class count, mean, sample deviation, minimum and maximum of each measurement."""
     return profile.feature_profile(_labelled(spark, data_dir))

@@ -61,8 +61,9 @@ def validate_specimens(specimens: DataFrame, taxa: DataFrame,
 
 
 def labelled_rows(specimens: DataFrame, taxa: DataFrame,
-                  features: list[str] = FEATURES) -> DataFrame:
-    """Usable training rows: ``specimen_id``, raw ``species``, resolved ``class`` and features.
+                  features: list[str] = FEATURES, keep: list[str] | None = None) -> DataFrame:
+    """Usable training rows: ``specimen_id``, raw ``species``, resolved ``class``, features
+    (and any ``keep`` columns).
 
     Written as plain predicates plus an inner join (rather than filtering on
     ``reason``) so the null checks reach the Parquet scan as pushed filters.
@@ -70,11 +71,12 @@ def labelled_rows(specimens: DataFrame, taxa: DataFrame,
     present = F.col("species").isNotNull()
     for name in features:
         present = present & F.col(name).isNotNull()
-    keyed = (specimens.select("specimen_id", "species", *features).filter(present)
+    extra = list(keep or [])
+    keyed = (specimens.select("specimen_id", "species", *features, *extra).filter(present)
              .withColumn("_name_key", label_key("species")))
     names = taxon_names(taxa).withColumnRenamed("name_key", "_name_key")
     return join_lookup(keyed, names, on="_name_key", how="inner").select(
-        "specimen_id", "species", "class", *features)
+        "specimen_id", "species", "class", *features, *extra)
 
 
 def write_validated(checked: DataFrame, path: str) -> tuple[str, str]:

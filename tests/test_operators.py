@@ -235,3 +235,16 @@ def test_binned_area_refines_until_exact(spark):
                roc.roc_auc_binned(saved, bins=4, tolerance=0.005, max_levels=4).collect()}
     for k in (0, 1):
         assert abs(bounded[k] - exact[k]) <= 0.005
+
+
+def test_measurement_anomalies_flag_mm_and_zero(spark):
+    from florum.operators.quality import measurement_anomalies
+    # Made-up measurements: batch "b" has one value typed in mm and one zero placeholder.
+    rows = [("a", "x", 5.0, 3.0, 1.5, 0.2)] * 20 + [
+        ("b", "x", 50.0, 3.0, 1.5, 0.2), ("b", "x", 5.0, 3.0, 0.0, 0.2),
+        ("b", "x", 5.1, 3.1, 1.4, 0.3)]
+    df = spark.createDataFrame(rows, "source_file string, class string, sepal_length double, "
+                                     "sepal_width double, petal_length double, petal_width double")
+    out = {r["source_file"]: (r["n"], r["n_mm"], r["n_zero"])
+           for r in measurement_anomalies(df).collect()}
+    assert out == {"a": (20, 0, 0), "b": (3, 1, 1)}
