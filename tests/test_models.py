@@ -89,3 +89,41 @@ def test_saved_model_scores_the_same(spark, data, sf0001, tmp_path):
     assert [tuple(r) for r in before] == [tuple(r) for r in after]
     scored = model.transform(data.rows)
     assert classification_report(scored).first()["accuracy"] >= 0.75
+
+
+def test_decision_grid_covers_both_pairs(data):
+    grid = deploy.decision_grid(data, model_names=["logistic_regression", "naive_bayes"],
+                                steps=12)
+    rows = grid.collect()
+    assert len(rows) == 2 * 2 * 12 * 12
+    assert {r["pair"] for r in rows} == {"sepal_length/sepal_width", "petal_length/petal_width"}
+    assert {r["species"] for r in rows} <= set(data.classes)
+    for pair in ("sepal_length/sepal_width", "petal_length/petal_width"):
+        xs = sorted({r["x"] for r in rows if r["pair"] == pair})
+        ys = sorted({r["y"] for r in rows if r["pair"] == pair})
+        assert len(xs) == 12 and len(ys) == 12
+    petal = [r["species"] for r in rows if r["pair"] == "petal_length/petal_width"
+             and r["model"] == "logistic_regression"]
+    assert len(set(petal)) >= 2
+
+
+def test_sweep_trace_follows_the_rule(data):
+    from florum.operators.scaling import STANDARD
+    from florum.plans import sweeps
+    from florum.plans.prepare import featurize
+    prepared, _ = featurize(data, STANDARD)
+    sweeper = sweeps.LogisticSweeper(prepared)
+    try:
+        result = sweeps.sweep_elastic_net(sweeper, reg_param=0.01, start_accuracy=0.0,
+                                          max_steps=3, concurrency=3)
+    finally:
+        sweeper.release()
+    steps = result.steps
+    assert 1 <= len(steps) <= 3
+    assert [s.value for s in steps] == [0.0, 0.00002, 0.00004][:len(steps)]
+    best = 0.0
+    for s in steps:
+        assert s.accepted == (s.accuracy >= best)
+        if s.accepted:
+            best = s.accuracy
+    assert result.stop_reason == ("budget" if all(s.accepted for s in steps) else "drop")
