@@ -232,10 +232,17 @@ def compare_naive_bayes_variants(spark: SparkSession, data_dir: str) -> DataFram
     return spark.createDataFrame(rows, "variant string, accuracy double, weighted_f1 double")
 
 
+FEATURE_NAMES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
+
+
 def _tuned(model: str, spark: SparkSession, data_dir: str) -> tuned.TunedJob:
-    return tuned.run_tuned(model, read_table(spark, data_dir, "specimens"),
-                           read_table(spark, data_dir, "taxa"),
-                           work_path(spark, f"tuned_{model}"))
+    """Run one tuned job; its scored rows and its reports (winning parameters, TEST
+    metrics, candidate scores, importances) are written to their own folders."""
+    job = tuned.run_tuned(model, read_table(spark, data_dir, "specimens"),
+                          read_table(spark, data_dir, "taxa"),
+                          work_path(spark, f"tuned_{model}"))
+    job.write_reports(f"{job.output_path}_reports", FEATURE_NAMES)
+    return job
 
 
 def tuned_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,8 +273,7 @@ def tuned_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance and rank of each measurement in the tuned random forest."""
     job = _tuned("random_forest", spark, data_dir)
-    return tuned.feature_importance(job, ["sepal_length", "sepal_width", "petal_length",
-                                          "petal_width"])
+    return spark.read.parquet(f"{job.output_path}_reports/importances")
 
 
 def grid_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,9 +309,12 @@ def run_all_tuned(spark: SparkSession, data_dir: str, out_root: str | None = Non
     taxa = read_table(spark, data_dir, "taxa")
     data = prepare_labelled(specimens, taxa)
     try:
-        return tuned.run_many(MODELS, specimens, taxa, out_root, data)
+        jobs = tuned.run_many(MODELS, specimens, taxa, out_root, data)
     finally:
         data.release()
+    for job in jobs:
+        job.write_reports(f"{out_root}/{job.model}_reports", FEATURE_NAMES)
+    return jobs
 
 
 def train_and_rank_models(spark: SparkSession, data_dir: str) -> DataFrame:
