@@ -127,3 +127,18 @@ def test_sweep_trace_follows_the_rule(data):
         if s.accepted:
             best = s.accuracy
     assert result.stop_reason == ("budget" if all(s.accepted for s in steps) else "drop")
+
+
+def test_tuned_reports_are_written(spark, tuned_jobs, data, tmp_path):
+    job = tuned_jobs["random_forest"]
+    path = job.write_reports(str(tmp_path / "reports"), data.features)
+    params = spark.read.parquet(f"{path}/best_params").collect()
+    assert [r["param"] for r in sorted(params, key=lambda r: REPORTED[job.model].index(r["param"]))] \
+        == REPORTED["random_forest"]
+    metrics = spark.read.parquet(f"{path}/test_metrics").first()
+    assert metrics["accuracy"] == pytest.approx(job.test_metrics().first()["accuracy"])
+    importances = spark.read.parquet(f"{path}/importances").collect()
+    assert sum(r["importance"] for r in importances) == pytest.approx(1.0, abs=1e-9)
+    grid = spark.read.parquet(f"{path}/grid").collect()
+    assert len(grid) == len(candidates("random_forest", data.num_classes))
+    assert sum(r["best"] for r in grid) == 1
