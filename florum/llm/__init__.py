@@ -13,3 +13,11 @@ Each module holds one operator and the job that applies it to a folder of tables
 - ``token_counts``      word-piece counts by a longest-match automaton
 - ``decontamination``   benchmark passages found by greedy string tiling
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions and classes of this package travel to the executors with each job, so the
+# package itself needs to be installed only where the job is started.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from florum.llm.storage import stored
 from florum.sources.tables import read_table
 
 BLANKS = " \t\n\x0b\f\r"
@@ -56,6 +57,7 @@ def repeated_line_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 F.shiftright(F.xxhash64("id") if dict(docs.dtypes)[id_col] == "string"
                              else F.coalesce(F.col("id").cast("bigint"), F.lit(0)), BLOCK_BITS).alias("block"))
     )
+    hashed = stored(hashed, "line-hashes")  # read three times: sampled, sorted and joined
     ordered = (hashed.repartitionByRange("h1", "h2", "block")
                .sortWithinPartitions("h1", "h2", "block", F.desc("id"), "row_key"))
     stream = Window.partitionBy("h1", "h2", "block").orderBy(F.desc("id"), "row_key")
