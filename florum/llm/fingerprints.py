@@ -36,10 +36,14 @@ def _sum(values: Column, word) -> Column:
                        lambda total, v: (total + word(v)).bitwiseAND(F.lit(MODULUS_MASK)))
 
 
+def _hashed(clauses: Column, seed: int) -> Column:
+    return F.transform(clauses, lambda c: F.xxhash64(c, F.lit(seed)))
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text as ``array<bigint>`` of :data:`WIDTH` numbers."""
-    clauses = F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), CLAUSE_END), F.trim), lambda c: c != "")
-    hashes = [F.transform(clauses, lambda c, seed=seed: F.xxhash64(c, F.lit(seed))) for seed in range(HASHES)]
+    clauses = F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), CLAUSE_END), lambda c: F.trim(c)), lambda c: c != "")
+    hashes = [_hashed(clauses, seed) for seed in range(HASHES)]
 
     def sums(a: Column) -> Column:
         full = [_sum(a[f"h{k}"], lambda h: h.bitwiseAND(F.lit(MODULUS_MASK))) for k in range(EXACT)]

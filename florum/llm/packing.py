@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from florum.llm.tokens import ByteTokenizer, tokenizer_file
+from florum.llm.workers import kept_in_worker
 from florum.sources.tables import read_table
 
 WINDOW = 1024
@@ -137,7 +138,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, id_col: str = "doc_id
         return pd.DataFrame(rows, columns=schema.names), number
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = ByteTokenizer(tokenizer)
+        encoder = kept_in_worker("ranks", tokenizer, lambda: ByteTokenizer(tokenizer))
         number = TaskContext.get().partitionId() << 40
         block, held = [], 0
         for batch in batches:

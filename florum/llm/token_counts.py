@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from florum.llm.tokens import byte_alphabet, tokenizer_file
+from florum.llm.workers import kept_in_worker
 from florum.sources.tables import read_table
 
 CACHE_SIZE = 500_000
@@ -94,7 +95,7 @@ class LongestMatch(dict):
 def count_pieces(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_words`` and ``n_pieces`` of ``text_col`` under a vocabulary file."""
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        pieces = LongestMatch(read_vocabulary(vocabulary))
+        pieces = kept_in_worker("longest match", vocabulary, lambda: LongestMatch(read_vocabulary(vocabulary)))
         for batch in texts:
             words = [(t or "").split() for t in batch]
             yield pd.DataFrame({"n_words": [len(w) for w in words],

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from florum.llm.storage import stored
 from florum.llm.tokens import WordTokenizer, tokenizer_file
+from florum.llm.workers import kept_in_worker
 from florum.session import work_path
 from florum.sources.tables import read_table
 
@@ -128,7 +129,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, key_col
     width = np.dtype(dtype).itemsize
 
     def write_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordTokenizer(tokenizer, dtype)
+        encoder = kept_in_worker("words", (tokenizer, dtype), lambda: WordTokenizer(tokenizer, dtype))
         shard = TaskContext.get().partitionId() << 20
         parts, size = [], 0
         for batch in batches:
