@@ -28,6 +28,7 @@ from florum.sources.tables import read_table
 SEED_WORDS = 5
 COVERAGE = 0.5
 FILTER_BITS = 23      # the filter has 2^23 bits (1 MB) whatever the benchmark's size
+FILTER_SHIFTS = (41, 18)  # each seed sets two bits, from these parts of its hash
 TEXTS_AT_ONCE = 500
 
 
@@ -45,8 +46,9 @@ def _seeded(texts: DataFrame, allowed: np.ndarray | None) -> DataFrame:
                     if len(words) >= SEED_WORDS:
                         seeds = shingles(words, SEED_WORDS)
                         if allowed is not None:
-                            at = (seeds >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                            seeds = seeds[(allowed[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
+                            for shift in FILTER_SHIFTS:
+                                at = ((seeds >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+                                seeds = seeds[(allowed[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
                         if len(seeds):
                             rows.append((key, words.tobytes(), np.unique(seeds).view(np.int64)))
                 yield pd.DataFrame(rows, columns=["key", "words", "seeds"])
@@ -55,11 +57,12 @@ def _seeded(texts: DataFrame, allowed: np.ndarray | None) -> DataFrame:
 
 
 def _seed_filter(items: DataFrame) -> np.ndarray:
-    """A bit for the leading bits of each seed of the benchmark; at most 2^17 rows are collected."""
-    at = F.shiftrightunsigned(F.col("seed"), 64 - FILTER_BITS)
-    words = (items.select(F.explode("seeds").alias("seed")).groupBy(F.shiftright(at, 6).alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(seed, {64 - FILTER_BITS}) & 63 as int))"))
-                  .alias("bits")).collect())
+    """The bits that the benchmark's seeds set; at most 2^17 rows are collected."""
+    seeds = items.select(F.explode("seeds").alias("seed"))
+    places = seeds.select(F.explode(F.array(*(
+        F.shiftrightunsigned("seed", s).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) for s in FILTER_SHIFTS))).alias("at"))
+    words = places.groupBy(F.shiftright("at", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))"))).collect()
     bits = np.zeros(1 << (FILTER_BITS - 6), "<i8")
     for word, value in words:
         bits[word] = value
@@ -69,7 +72,8 @@ def _seed_filter(items: DataFrame) -> np.ndarray:
 def tile(text: np.ndarray, item: np.ndarray, least: int = SEED_WORDS) -> list[tuple[int, int, int]]:
     """Greedy string tiling of two word sequences: tiles (start in text, start in item, length).
 
-    The longest common run of unmarked words is marked first; runs under ``least`` words don't count.
+    The longest common run of unmarked words is marked first; of equally long ones
+    the first in the text; runs under ``least`` words don't count.
     """
     if min(len(text), len(item)) < least:
         return []
