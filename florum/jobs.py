@@ -2,8 +2,9 @@
 
 ``data_dir`` holds the tables as ``<name>.parquet``.  Jobs that write output (scored
 rows, models, quarantine tables, stream sinks) write under the session's shared
-checkpoint folder (``spark.checkpoint.dir``), each run in a new folder, and
-return what they wrote, read back.
+checkpoint folder (``spark.checkpoint.dir``) and return what they wrote, read back.  The output
+of a tuned job has one place per data folder, where each complete run replaces the one before
+(see ``florum.session.latest_version``).
 """
 
 from __future__ import annotations
@@ -11,16 +12,16 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from florum.operators import metrics, predictions, profile, quality, roc, split
+from florum.operators import agreement, metrics, predictions, profile, quality, roc, split
 from florum.operators.labels import label_index as label_index_table
 from florum.operators.scaling import MINMAX, STANDARD, scaled_columns
 from florum.operators.specimens import labelled_rows, validate_specimens, write_validated
 from florum.plans import deploy, single, sweeps, tuned
 from florum.plans.grids import MODELS, REPORTED, candidates
 from florum.plans.prepare import LabelledData, featurize, prepare_labelled
-from florum.session import work_path
+from florum.session import next_version, work_path
 from florum.sources.tables import read_csv, read_results, read_table, write_csv, write_parquet
-from florum.sources.uploads import PARSED_COLUMNS, write_parsed_uploads
+from florum.sources.uploads import read_parsed_uploads, write_parsed_uploads
 
 
 def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +73,11 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.compare_runs(_saved(spark, data_dir))
 
 
+def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of saved runs, how many common TEST specimens both classify alike."""
+    return agreement.model_agreement(_saved(spark, data_dir))
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-vs-rest ROC points per run and class on TEST rows."""
     return roc.roc_curve(_saved(spark, data_dir))
@@ -240,7 +246,7 @@ def _tuned(model: str, spark: SparkSession, data_dir: str) -> tuned.TunedJob:
     metrics, candidate scores, importances) are written to their own folders."""
     job = tuned.run_tuned(model, read_table(spark, data_dir, "specimens"),
                           read_table(spark, data_dir, "taxa"),
-                          work_path(spark, f"tuned_{model}"))
+                          next_version(spark, f"tuned_{model}", data_dir))
     job.write_reports(f"{job.output_path}_reports", FEATURE_NAMES)
     return job
 
@@ -304,7 +310,7 @@ def run_all_tuned(spark: SparkSession, data_dir: str, out_root: str | None = Non
     Each model's scored rows go to their own folder (``<out_root>/<model>``) and are
     replaced on every run, so a rerun after a stop completes every output.
     """
-    out_root = out_root or work_path(spark, "tuned_models")
+    out_root = out_root or next_version(spark, "tuned_models", data_dir)
     specimens = read_table(spark, data_dir, "specimens")
     taxa = read_table(spark, data_dir, "taxa")
     data = prepare_labelled(specimens, taxa)
@@ -391,7 +397,7 @@ def refit_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     data.release()
     model = PipelineModel.load(model_path)
     classified = deploy.classify(model, read_table(spark, data_dir, "field_samples"))
-    return spark.read.parquet(write_parquet(classified, work_path(spark, "classified_samples")))
+    return spark.read.parquet(write_parquet(classified, next_version(spark, "classified_samples", data_dir)))
 
 
 def decision_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,6 +412,6 @@ def decision_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the raw upload lines; bad lines written to quarantine with a reason."""
-    parsed, _ = write_parsed_uploads(read_table(spark, data_dir, "upload_lines"),
-                                     work_path(spark, "upload_lines"))
-    return spark.read.parquet(parsed).select(*PARSED_COLUMNS)
+    path = work_path(spark, "upload_lines")
+    write_parsed_uploads(read_table(spark, data_dir, "upload_lines"), path)
+    return read_parsed_uploads(spark, path)

@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A classifier over more classes than this is refused: the class list is held on
-# the Spark driver and in every model.
-MAX_CLASSES = 10_000
-
 
 def label_index(rows: DataFrame, class_col: str = "class") -> DataFrame:
     """``(class, n, label)``: label 0 for the most frequent class, then 1, 2, ...;
@@ -24,9 +20,7 @@ def label_index(rows: DataFrame, class_col: str = "class") -> DataFrame:
 
 def class_names(rows: DataFrame, class_col: str = "class") -> list[str]:
     """Class names in label order (index i names label i), collected to the driver."""
-    ranked = label_index(rows, class_col).orderBy("label").limit(MAX_CLASSES + 1).collect()
-    if len(ranked) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes in {class_col!r}")
+    ranked = label_index(rows, class_col).orderBy("label").collect()
     return [row[class_col] for row in ranked]
 
 

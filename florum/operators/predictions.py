@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from florum.operators.lookup import join_lookup
+
 PREVIEW_ORDER = ["run_id", "dataset_type", "specimen_id", "sepal_length", "sepal_width",
                  "petal_length", "petal_width", "prediction", "scored_at", "probability"]
 
@@ -21,15 +23,14 @@ def run_label_names(saved: DataFrame) -> DataFrame:
 def decode_predictions(saved: DataFrame) -> DataFrame:
     """Every saved row with its predicted species name, using the run's own label mapping.
 
-    The mapping is an aggregate with one row per run and class; Spark's adaptive
-    execution measures it at run time and broadcasts it when it is small, else
-    keeps the shuffle join.
+    The mapping has one row per run and class; it is broadcast after its size is checked,
+    so the saved rows are not shuffled.
     """
     names = run_label_names(saved).select(
         "run_id", F.col("label").alias("prediction"),
         F.col("label_species").alias("predicted_species"))
-    return (saved.select("run_id", "specimen_id", "dataset_type", "species", "prediction")
-            .join(names, ["run_id", "prediction"], "left")
+    rows = saved.select("run_id", "specimen_id", "dataset_type", "species", "prediction")
+    return (join_lookup(rows, names, ["run_id", "prediction"])
             .select("run_id", "specimen_id", "dataset_type", "species", "predicted_species",
                     (F.col("predicted_species") == F.col("species")).alias("correct")))
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from florum.operators.lookup import join_lookup
 from florum.session import checkpoint_root
 
 KEYS = ["run_id", "class_index"]
@@ -115,11 +116,11 @@ def roc_curve(saved: DataFrame, dataset_type: str = "TEST") -> DataFrame:
 
 def _area(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Pairs won by positives (ties count a half) over all positive-negative pairs."""
-    won = F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)
+    won = F.col("neg").cast("double") * (F.col("cum_pos") - F.col("pos") / 2.0)
     per_key = rows.groupBy(*KEYS).agg(F.sum(won).alias("won"))
     usable = totals.filter((F.col("total_pos") > 0) & (F.col("total_neg") > 0))
     return (per_key.join(usable, KEYS)
-            .select(*KEYS, (F.col("won") / (F.col("total_pos") * F.col("total_neg"))).alias("auc")))
+            .select(*KEYS, (F.col("won") / F.col("total_pos") / F.col("total_neg")).alias("auc")))
 
 
 def roc_auc(saved: DataFrame, dataset_type: str = "TEST") -> DataFrame:
@@ -136,78 +137,46 @@ def _scored_rows(saved: DataFrame, dataset_type: str) -> DataFrame:
                        (F.col("label") == F.col("class_index")).alias("is_pos"))
 
 
-def _cell(level: int, bins: int) -> F.Column:
-    """Grid cell of a score at refinement ``level``: width bins**-(level + 1).
-
-    Multiplying by a positive constant and flooring is monotone, so cells never
-    reorder scores.
-    """
-    return F.floor(F.col("score") * float(bins) ** (level + 1)).cast("long")
-
-
 def roc_auc_binned(saved: DataFrame, dataset_type: str = "TEST", bins: int = 10_000,
-                   tolerance: float = 0.005, max_levels: int = 3) -> DataFrame:
+                   tolerance: float = 0.005) -> DataFrame:
     """Approximate one-vs-rest area with a guaranteed error bound, from aggregates only.
 
-    Scores are counted in cells of width 1/bins.  Pairs in different cells are
-    ordered exactly; pairs inside one cell count a half, which is exact when the
-    cell holds one distinct score or only one kind of row.  The worst-case error of
-    a (run, class) is therefore half the mixed pairs inside cells whose scores
-    differ, divided by P x N.  Where that exceeds ``tolerance``, just those cells
-    are refined to a grid ``bins`` times finer, up to ``max_levels`` levels.
-
-    Each level is one aggregate over the rows (or the rows of refined cells) to at
-    most runs x classes x bins cells per refined parent, plus windows over at most
-    ``bins`` cells; no step depends on how many rows a run has.
+    Scores are counted in cells of width 1/bins.  Pairs in different cells are ordered exactly;
+    pairs inside one cell count a half, which is exact when the cell holds one distinct score or
+    only one kind of row.  The worst-case error of a (run, class) is therefore half the mixed
+    pairs inside cells whose scores differ, divided by P x N.  Where that exceeds ``tolerance``,
+    those cells are split into ``bins`` parts between their own lowest and highest score, which
+    always separates the two, until the bound holds.
     """
-    spark = saved.sparkSession
-    checkpoint_root(spark)
-    rows = _scored_rows(saved, dataset_type)
-    parent = ["run_id", "class_index", "parent"]
-    region = None
-    won_parts = []
-    totals = None
-    for level in range(max_levels):
-        active = rows.withColumn("parent", F.lit(0).cast("long") if level == 0
-                                 else _cell(level - 1, bins))
-        if region is not None:
-            active = active.join(F.broadcast(region) if region.count() <= 200_000 else region,
-                                 parent)
-        cells = (active.groupBy(*parent, _cell(level, bins).alias("cell"))
-                 .agg(F.sum(F.col("is_pos").cast("long")).alias("pos"),
-                      F.sum((~F.col("is_pos")).cast("long")).alias("neg"),
-                      F.min("score").alias("lo"), F.max("score").alias("hi"))
+    checkpoint_root(saved.sparkSession)
+    rows = _scored_rows(saved, dataset_type).select("*", F.lit(0.0).alias("lo"), F.lit(1.0).alias("hi"))
+    parent = [*KEYS, "lo"]
+    totals, won_total = None, None
+    while True:
+        active = rows.withColumn("cell", F.floor((F.col("score") - F.col("lo")) / (F.col("hi") - F.col("lo")) * bins))
+        cells = (active.groupBy(*parent, "cell")
+                 .agg(F.sum(F.col("is_pos").cast("long")).alias("pos"), F.sum((~F.col("is_pos")).cast("long")).alias("neg"),
+                      F.min("score").alias("next_lo"), F.max("score").alias("next_hi"))
                  .checkpoint(eager=True))
         if totals is None:
-            totals = cells.groupBy(*KEYS).agg(F.sum("pos").alias("total_pos"),
-                                              F.sum("neg").alias("total_neg"))
-        above = (Window.partitionBy(*parent).orderBy(F.desc("cell"))
-                 .rowsBetween(Window.unboundedPreceding, -1))
-        ordered = cells.withColumn("pos_above", F.coalesce(F.sum("pos").over(above), F.lit(0)))
-        mixed = (F.col("pos") > 0) & (F.col("neg") > 0) & (F.col("hi") > F.col("lo"))
-        half = F.col("pos") * F.col("neg") / 2.0
-        bound = (ordered.filter(mixed).groupBy(*KEYS).agg(F.sum(half).alias("slack"))
-                 .join(totals, KEYS)
-                 .filter(F.col("slack") > tolerance * F.col("total_pos") * F.col("total_neg")))
-        last = level == max_levels - 1
-        to_refine = (ordered.filter(mixed).join(bound.select(*KEYS), KEYS)
-                     .select(*parent, "cell"))
-        if last:
-            refined = F.lit(False)
-        else:
-            ordered = (ordered.join(to_refine.withColumn("_refined", F.lit(True)),
-                                    [*parent, "cell"], "left"))
-            refined = F.coalesce(F.col("_refined"), F.lit(False))
-        won = F.col("neg") * F.col("pos_above") + F.when(refined, F.lit(0.0)).otherwise(half)
-        won_parts.append(ordered.groupBy(*KEYS).agg(F.sum(won).alias("won")))
-        refine = to_refine.select(*KEYS, F.col("cell").alias("parent"))
-        if last or refine.count() == 0:
+            totals = cells.groupBy(*KEYS).agg(F.sum("pos").alias("total_pos"), F.sum("neg").alias("total_neg"))
+        above = Window.partitionBy(*parent).orderBy(F.desc("cell")).rowsBetween(Window.unboundedPreceding, -1)
+        half = F.col("pos").cast("double") * F.col("neg") / 2.0
+        mixed = (F.col("pos") > 0) & (F.col("neg") > 0) & (F.col("next_hi") > F.col("next_lo"))
+        loose = (cells.filter(mixed).groupBy(*KEYS).agg(F.sum(half).alias("slack")).join(totals, KEYS)
+                 .filter(F.col("slack") / F.col("total_pos") / F.col("total_neg") > tolerance)
+                 .select(*KEYS, F.lit(True).alias("loose")))
+        judged = (cells.withColumn("pos_above", F.coalesce(F.sum("pos").over(above), F.lit(0)))
+                  .join(loose, KEYS, "left").withColumn("split", mixed & F.coalesce("loose", F.lit(False)))
+                  .checkpoint(eager=True))
+        won = F.col("neg").cast("double") * F.col("pos_above") + F.when(F.col("split"), 0.0).otherwise(half)
+        part = judged.groupBy(*KEYS).agg(F.sum(won).alias("won"))
+        won_total = part if won_total is None else won_total.unionByName(part)
+        region = judged.filter("split").select(*parent, "cell", "next_lo", "next_hi")
+        if region.isEmpty():
             break
-        region = refine
-    won_total = won_parts[0]
-    for part in won_parts[1:]:
-        won_total = won_total.unionByName(part)
-    won_total = won_total.groupBy(*KEYS).agg(F.sum("won").alias("won"))
+        rows = join_lookup(active, region, [*parent, "cell"], how="inner").select(
+            *KEYS, "score", "is_pos", F.col("next_lo").alias("lo"), F.col("next_hi").alias("hi"))
     usable = totals.filter((F.col("total_pos") > 0) & (F.col("total_neg") > 0))
-    return (won_total.join(usable, KEYS)
-            .select(*KEYS, (F.col("won") / (F.col("total_pos") * F.col("total_neg"))).alias("auc")))
+    return (won_total.groupBy(*KEYS).agg(F.sum("won").alias("won")).join(usable, KEYS)
+            .select(*KEYS, (F.col("won") / F.col("total_pos") / F.col("total_neg")).alias("auc")))

@@ -64,7 +64,7 @@ def require_fold_coverage(split_rows: DataFrame, class_col: str = "class",
     which would corrupt every later prediction.
     """
     gaps = (fold_class_coverage(split_rows, class_col, num_folds)
-            .filter(~F.col("ok")).orderBy("fitting_set", class_col).limit(20).collect())
+            .filter(~F.col("ok")).orderBy("fitting_set", class_col).collect())
     if gaps:
         listed = ", ".join(f"{r['fitting_set']}/{r[class_col]}" for r in gaps)
         raise MissingClassError(f"classes missing from fitting rows: {listed}")

@@ -42,18 +42,21 @@ class LabelledData:
             self.cached.unpersist()
 
 
+MIN_PARTITIONS = 8
+ROWS_PER_PARTITION = 1_000_000
+
+
 def prepare_labelled(specimens: DataFrame, taxa: DataFrame, features: list[str] = FEATURES,
                      seed: int = 42, partitions: int | None = None) -> LabelledData:
     """Resolve labels, assign split and folds by key, and lay the rows out for fitting.
 
-    The rows are hash-partitioned by ``specimen_id`` into a fixed number of
-    partitions and sorted within them.  That layout makes fits repeatable (MLlib's
+    The rows are hash-partitioned by ``specimen_id`` into partitions whose number
+    follows from the number of rows alone, and sorted within them.  That layout makes fits repeatable (MLlib's
     sampling depends on partitioning) and spreads a single-file input over all
     cores.  The result is persisted once (memory, spilling to disk) and reused by
     the label count, the scaler and every fit; lost blocks are recomputed.
     """
-    spark = specimens.sparkSession
-    parts = partitions or spark.sparkContext.defaultParallelism
+    parts = partitions or MIN_PARTITIONS + specimens.count() // ROWS_PER_PARTITION
     rows = assign_split(labelled_rows(specimens, taxa, features), seed=seed)
     rows = (rows.repartition(parts, "specimen_id")
             .sortWithinPartitions("specimen_id", *features, "species")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,13 +21,15 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Streaming de-duplication state lives in RocksDB (on local disk, checkpointed)
-    # instead of executor memory, so it can grow beyond memory.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB, on disk and checkpointed, so that it can outgrow memory."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
                   app_name: str = "florum", driver_memory: str = "8g") -> SparkSession:
     """A local session for development and tests (never used by the jobs themselves)."""
@@ -65,3 +69,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for one output."""
     return f"{checkpoint_root(spark)}/florum/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder that belongs to job ``name`` over ``data_dir``, the same in every run."""
+    return f"{checkpoint_root(spark)}/florum/jobs/{name}-{hashlib.md5(data_dir.encode()).hexdigest()[:12]}"
+
+
+def next_version(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A new version folder for the output of a job; once complete it replaces earlier ones.
+
+    Earlier versions are left alone, so a reader that still has one open is not disturbed.
+    """
+    return f"{job_path(spark, name, data_dir)}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
+
+
+def latest_version(spark: SparkSession, name: str, data_dir: str) -> str | None:
+    """The newest complete output of a job, or None before its first complete run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(job_path(spark, name, data_dir))
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return None
+    versions = sorted(s.getPath().toString() for s in files.listStatus(folder))
+    done = [v for v in versions if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{v}/_SUCCESS"))]
+    return done[-1] if done else None

@@ -56,10 +56,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
              header: bool = True) -> DataFrame:
     """Read a headed CSV file or folder.
 
+    A field that does not fit its type stops the read with an error; it never becomes null.
     With a schema the file is parsed in one pass and types are fixed; without one
     Spark infers types, which costs an extra pass over the data.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("header", header).option("mode", "PERMISSIVE")
+    reader = spark.read.options(**CSV_OPTIONS).option("header", header).option("mode", "FAILFAST")
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)

@@ -19,7 +19,7 @@ built-in expressions (no Python), after one de-duplicating aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,7 @@ MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 
 INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
 
 PARSED, QUARANTINED, SKIPPED = "parsed", "quarantined", "skipped"
 
@@ -140,3 +140,9 @@ def write_parsed_uploads(lines: DataFrame, path: str) -> tuple[str, str]:
     (checked.select(*PARSED_COLUMNS, "line", "reason", "outcome")
      .write.mode("overwrite").partitionBy("outcome").parquet(path))
     return f"{path}/outcome={PARSED}", f"{path}/outcome={QUARANTINED}"
+
+
+def read_parsed_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """The typed rows written under ``path``; an empty table where no line was good."""
+    schema = T.StructType([*PARSED_SCHEMA.fields, T.StructField("outcome", T.StringType())])
+    return spark.read.schema(schema).parquet(path).filter(F.col("outcome") == PARSED).select(*PARSED_COLUMNS)

@@ -1,13 +1,9 @@
 """Classifying field samples as they arrive, with a saved model.
 
 The model is loaded once (never refitted per batch) and applied as a narrow
-projection.  A sample delivered twice arrives as two identical rows, so both
-copies carry the same ``received_at``; de-duplication keeps each ``sample_id``
-in state until the watermark on ``received_at`` passes it, and a copy arriving
-after that is older than the watermark and dropped as late.  Rows arrive in
-``received_at`` order, so new samples are never behind the watermark; samples
-captured long before they arrive are classified like any other.  The state is
-therefore bounded by the watermark delay, not by the history of the stream.
+projection.  A sample delivered twice is classified once: the ids seen so far are the
+query's state, kept on disk.  No watermark decides what is kept, so samples may arrive in
+any order and as late as they like.
 
 Output goes to a Parquet file sink, whose commit log makes every micro-batch
 appear exactly once even when a batch is replayed after a failure.
@@ -19,26 +15,25 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from florum.functions.time import utc_instant
 from florum.plans.deploy import classify
 from florum.operators.specimens import FEATURES
+from florum.session import keep_state_on_disk
 
 OUTPUT_COLUMNS = ["sample_id", "site_id", "captured_at", "species", "probability"]
 
 
 def start_sample_scoring(spark: SparkSession, model_path: str, source: str, schema,
-                         out_dir: str, checkpoint: str, watermark_delay: str = "1 day",
+                         out_dir: str, checkpoint: str,
                          max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Start classifying samples arriving under ``source`` with the model saved at ``model_path``."""
+    keep_state_on_disk(spark)
     model = PipelineModel.load(model_path)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     samples = (reader.parquet(source)
-               .withColumn("_arrival", utc_instant("received_at"))
-               .withWatermark("_arrival", watermark_delay)
-               .dropDuplicatesWithinWatermark(["sample_id"]))
+               .dropDuplicates(["sample_id"]))
     scored = classify(model, samples, keep=["sample_id", "site_id", "captured_at", *FEATURES])
     writer = (scored.select(*OUTPUT_COLUMNS).writeStream.format("parquet")
               .option("path", out_dir).option("checkpointLocation", checkpoint)

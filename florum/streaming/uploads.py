@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from florum.session import keep_state_on_disk
 from florum.sources.uploads import (PARSED, PARSED_COLUMNS, QUARANTINE_COLUMNS, QUARANTINED,
                                     classify_lines)
 
@@ -47,6 +48,7 @@ def start_upload_parsing(spark: SparkSession, source: str, out_dir: str, checkpo
     With ``available_now`` the query processes what is there and stops (a
     scheduled incremental run); otherwise it keeps polling for new files.
     """
+    keep_state_on_disk(spark)
     reader = spark.readStream.schema(UPLOAD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -225,14 +225,14 @@ def test_binned_area_refines_until_exact(spark):
     saved = _saved(spark, rows)
     exact = {r["class_index"]: r["auc"] for r in roc.roc_auc(saved).collect()}
     coarse = {r["class_index"]: r["auc"] for r in
-              roc.roc_auc_binned(saved, bins=4, tolerance=1.0, max_levels=1).collect()}
+              roc.roc_auc_binned(saved, bins=4, tolerance=1.0).collect()}
     refined = {r["class_index"]: r["auc"] for r in
-               roc.roc_auc_binned(saved, bins=10, tolerance=0.0, max_levels=6).collect()}
+               roc.roc_auc_binned(saved, bins=10, tolerance=0.0).collect()}
     assert abs(coarse[1] - exact[1]) > 1e-4
     for k in (0, 1):
         assert refined[k] == pytest.approx(exact[k], abs=1e-12)
     bounded = {r["class_index"]: r["auc"] for r in
-               roc.roc_auc_binned(saved, bins=4, tolerance=0.005, max_levels=4).collect()}
+               roc.roc_auc_binned(saved, bins=4, tolerance=0.005).collect()}
     for k in (0, 1):
         assert abs(bounded[k] - exact[k]) <= 0.005
 
