@@ -69,12 +69,12 @@ def test_sample_stream_scores_each_sample_once(spark, sf0001, tmp_path):
     source.mkdir()
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
     half = table.num_rows // 2
-    _drop(table.slice(0, half), source / "part-0.parquet")
+    # The newer half arrives first; the older one follows after a stop, with some copies.
+    _drop(table.slice(half), source / "part-0.parquet")
     start_sample_scoring(spark, model_path, str(source), samples.schema, out,
                          checkpoint).awaitTermination()
-    # The rest arrives after a stop, with a few samples of the first half delivered again.
-    _drop(table.slice(half), source / "part-1.parquet")
-    _drop(table.slice(0, 5), source / "part-2.parquet")
+    _drop(table.slice(0, half), source / "part-1.parquet")
+    _drop(table.slice(half - 5, 10), source / "part-2.parquet")
     start_sample_scoring(spark, model_path, str(source), samples.schema, out, checkpoint,
                          max_files_per_trigger=1).awaitTermination()
 
