@@ -11,17 +11,18 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from florum.operators import agreement, metrics, predictions, profile, quality, roc, split
+from florum.operators import agreement, drift, metrics, predictions, profile, quality, roc, split
 from florum.operators.labels import label_index as label_index_table
 from florum.operators.scaling import MINMAX, STANDARD, scaled_columns
-from florum.operators.specimens import labelled_rows, validate_specimens, write_validated
-from florum.plans import deploy, single, sweeps, tuned
+from florum.operators.specimens import FEATURES, labelled_rows, validate_specimens
+from florum.plans import deploy, experiments, single, sweeps, tuned
 from florum.plans.grids import MODELS, REPORTED, candidates
-from florum.plans.prepare import LabelledData, featurize, prepare_labelled
+from florum.plans.prepare import LabelledData, featurize, prepare_labelled, prepare_rows
 from florum.session import next_version, work_path
 from florum.sources.tables import read_csv, read_results, read_table, write_csv, write_parquet
-from florum.sources.uploads import read_parsed_uploads, write_parsed_uploads
+from florum.sources.uploads import classify_lines, distinct_lines, read_parsed_uploads, write_parsed_uploads
 
 
 def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,14 +126,12 @@ def preview_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_specimen_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every specimen row with its resolved class and rejection reason.
 
-    All rows are written in one pass, the rejected ones (with their reason) to
-    their own quarantine folder, and the written rows are returned.
+    The rejected rows are written whole, with their reason, to a quarantine table.
     """
     checked = validate_specimens(read_table(spark, data_dir, "specimens"),
                                  read_table(spark, data_dir, "taxa"))
-    path = work_path(spark, "validated_specimens")
-    write_validated(checked, path)
-    return spark.read.parquet(path).select("specimen_id", "species", "class", "reason")
+    write_parquet(checked.filter("reason is not null"), next_version(spark, "rejected_specimens", data_dir))
+    return checked.select("specimen_id", "species", "class", "reason")
 
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,9 +189,8 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- fits and tuned jobs -------------------------------------------------------
 
 def _fit(model: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    data = _prepared(spark, data_dir)
-    path = write_parquet(single.fit_and_score(model, data), work_path(spark, f"fit_{model}"))
-    data.release()
+    with _prepared(spark, data_dir) as data:
+        path = write_parquet(single.fit_and_score(model, data), work_path(spark, f"fit_{model}"))
     return spark.read.parquet(path)
 
 
@@ -223,31 +221,26 @@ def fit_gaussian_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial naive Bayes on min-max TRAIN rows: log prior and log weights per class."""
-    data = _prepared(spark, data_dir)
-    table = single.naive_bayes_weights(data)
-    rows = table.collect()
-    data.release()
+    with _prepared(spark, data_dir) as data:
+        table = single.naive_bayes_weights(data)
+        rows = table.collect()
     return spark.createDataFrame(rows, table.schema)
 
 
 def compare_naive_bayes_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial and Gaussian naive Bayes on the same split by TEST accuracy and F1."""
-    data = _prepared(spark, data_dir)
-    rows = single.compare_naive_bayes_variants(data).collect()
-    data.release()
+    with _prepared(spark, data_dir) as data:
+        rows = single.compare_naive_bayes_variants(data).collect()
     return spark.createDataFrame(rows, "variant string, accuracy double, weighted_f1 double")
 
 
-FEATURE_NAMES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
-
-
 def _tuned(model: str, spark: SparkSession, data_dir: str) -> tuned.TunedJob:
     """Run one tuned job; its scored rows and its reports (winning parameters, TEST
     metrics, candidate scores, importances) are written to their own folders."""
     job = tuned.run_tuned(model, read_table(spark, data_dir, "specimens"),
                           read_table(spark, data_dir, "taxa"),
                           next_version(spark, f"tuned_{model}", data_dir))
-    job.write_reports(f"{job.output_path}_reports", FEATURE_NAMES)
+    job.write_reports(f"{job.output_path}_reports", FEATURES)
     return job
 
 
@@ -284,9 +277,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated F1 of every naive Bayes smoothing candidate, winner marked."""
-    data = _prepared(spark, data_dir)
-    t = tuned.naive_bayes_grid(data)
-    data.release()
+    with _prepared(spark, data_dir) as data:
+        t = tuned.naive_bayes_grid(data)
     rows = [(i, float(c["smoothing"]), *[float(v) for v in folds], float(mean),
              i == t.best_index)
             for i, (c, folds, mean) in enumerate(zip(t.candidates, t.fold_scores, t.mean_scores))]
@@ -313,13 +305,10 @@ def run_all_tuned(spark: SparkSession, data_dir: str, out_root: str | None = Non
     out_root = out_root or next_version(spark, "tuned_models", data_dir)
     specimens = read_table(spark, data_dir, "specimens")
     taxa = read_table(spark, data_dir, "taxa")
-    data = prepare_labelled(specimens, taxa)
-    try:
+    with prepare_labelled(specimens, taxa) as data:
         jobs = tuned.run_many(MODELS, specimens, taxa, out_root, data)
-    finally:
-        data.release()
     for job in jobs:
-        job.write_reports(f"{out_root}/{job.model}_reports", FEATURE_NAMES)
+        job.write_reports(f"{out_root}/{job.model}_reports", FEATURES)
     return jobs
 
 
@@ -347,12 +336,11 @@ def _sweeper(spark: SparkSession, data_dir: str) -> sweeps.LogisticSweeper:
 
     The sweeper keeps its own cached copies, so the prepared rows are released.
     """
-    data = _prepared(spark, data_dir)
-    prepared, _ = featurize(data, STANDARD)
-    sweeper = sweeps.LogisticSweeper(prepared)
-    sweeper.train.count()
-    sweeper.test.count()
-    data.release()
+    with _prepared(spark, data_dir) as data:
+        prepared, _ = featurize(data, STANDARD)
+        sweeper = sweeps.LogisticSweeper(prepared)
+        sweeper.train.count()
+        sweeper.test.count()
     return sweeper
 
 
@@ -392,9 +380,8 @@ def greedy_logistic_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refit_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit tuned logistic regression on all labelled rows, save, reload, classify samples."""
-    data = _prepared(spark, data_dir)
-    model_path = deploy.save_model(deploy.fit_species_model(data), work_path(spark, "species_model"))
-    data.release()
+    with _prepared(spark, data_dir) as data:
+        model_path = deploy.save_model(deploy.fit_species_model(data), work_path(spark, "species_model"))
     model = PipelineModel.load(model_path)
     classified = deploy.classify(model, read_table(spark, data_dir, "field_samples"))
     return spark.read.parquet(write_parquet(classified, next_version(spark, "classified_samples", data_dir)))
@@ -402,12 +389,58 @@ def refit_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted species over meshes of the sepal pair and the petal pair."""
-    data = _prepared(spark, data_dir)
-    path = write_parquet(deploy.decision_grid(data), work_path(spark, "decision_grid"))
-    data.release()
+    with _prepared(spark, data_dir) as data:
+        path = write_parquet(deploy.decision_grid(data), work_path(spark, "decision_grid"))
     return spark.read.parquet(path)
 
 
+# --- experiments on the training data ---------------------------------------------
+
+def clean_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TEST figures per classifier, trained with and without rows typed in mm or left at zero."""
+    with _prepared(spark, data_dir) as data:
+        return experiments.clean_training(data, next_version(spark, "faulty_training_rows", data_dir))
+
+
+def scaling_leak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the TEST figures owe to scaling that has seen the TEST rows."""
+    with _prepared(spark, data_dir) as data:
+        return experiments.scaling_leak(data, work_path(spark, "scaling_leak"))
+
+
+def doubtful_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled row with the probability that a model not fitted on it gives its own class."""
+    with _prepared(spark, data_dir) as data:
+        path = write_parquet(experiments.doubtful_labels(data), next_version(spark, "doubtful_labels", data_dir))
+    return spark.read.parquet(path)
+
+
+def retrain_with_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current classifier against one that also learns from uploads; the better one is saved.
+
+    Upload lines that can't be used are written to a quarantine table with the reason.
+    """
+    taxa = read_table(spark, data_dir, "taxa")
+    lines = classify_lines(distinct_lines(read_table(spark, data_dir, "upload_lines")), keep_skipped=False)
+    checked = validate_specimens(lines.withColumnRenamed("reason", "line_reason"), taxa).withColumn(
+        "reason", F.coalesce("line_reason", "reason"))
+    path = write_parquet(checked.select("file_name", "line_no", "line", "specimen_id", "species", "class", *FEATURES, "reason"),
+                         work_path(spark, "checked_uploads"))
+    uploads = spark.read.parquet(path)
+    write_parquet(uploads.filter("reason is not null").select("file_name", "line_no", "line", "reason"),
+                  next_version(spark, "rejected_uploads", data_dir))
+    columns = ["specimen_id", "species", "class", *FEATURES]
+    new = uploads.filter("reason is null").select(*columns, F.lit(True).alias("is_new"))
+    rows = _labelled(spark, data_dir).select(*columns, F.lit(False).alias("is_new")).unionByName(new)
+    with prepare_rows(rows, FEATURES, "specimen_id") as data:
+        return experiments.retrain(data, "is_new", next_version(spark, "retrained_model", data_dir))
+
+
+def sample_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each device's field samples are from the labelled specimens, per measurement."""
+    return drift.sample_drift(read_table(spark, data_dir, "field_samples"), _labelled(spark, data_dir))
+
+
 # --- uploads ---------------------------------------------------------------------
 
 def parse_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,19 +106,20 @@ def per_class_metrics(saved: DataFrame, dataset_type: str = "TEST") -> DataFrame
 def confusion_matrix(saved: DataFrame, dataset_type: str = "TEST") -> DataFrame:
     """Rows per run, true and predicted class on one split, every K x K cell included.
 
-    K is the length of the run's probability arrays.  The K x K grid is generated
-    per run with ``sequence`` (a generator, not a join), then matched to the
-    counts with an equi-join on small tables.
+    K is the length of the run's probability arrays.  Counts and lengths come from one
+    aggregate over the rows; each run's counts then form one small map, from which the
+    K x K cells are generated.
     """
     rows = saved.filter(F.col("dataset_type") == dataset_type)
-    counts = confusion_counts(rows, ["run_id"])
-    sizes = rows.groupBy("run_id").agg(F.max(F.size("probability")).alias("k"))
-    cells = (sizes.withColumn("label", F.explode(F.sequence(F.lit(0), F.col("k") - 1)))
-             .withColumn("prediction", F.explode(F.sequence(F.lit(0), F.col("k") - 1)))
-             .drop("k"))
-    return (cells.join(counts, ["run_id", "label", "prediction"], "left")
-            .select("run_id", "label", "prediction",
-                    F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
+    counted = rows.groupBy("run_id", F.col("label").cast("int").alias("label"),
+                           F.col("prediction").cast("int").alias("prediction")).agg(
+        F.count("*").alias("n"), F.max(F.size("probability")).alias("k"))
+    runs = counted.groupBy("run_id").agg(F.max("k").alias("k"), F.map_from_entries(
+        F.collect_list(F.struct(F.struct("label", "prediction"), "n"))).alias("counts"))
+    indices = F.sequence(F.lit(0), F.col("k") - 1)
+    cells = runs.withColumn("label", F.explode(indices)).withColumn("prediction", F.explode(indices))
+    return cells.select("run_id", "label", "prediction", F.coalesce(
+        F.try_element_at("counts", F.struct("label", "prediction")), F.lit(0)).cast("bigint").alias("n"))
 
 
 def compare_runs(saved: DataFrame, dataset_type: str = "TEST") -> DataFrame:

@@ -32,6 +32,21 @@ def _median_of(name: str, medians: dict[str, dict[str, float]], class_col: str)
     return F.element_at(F.create_map(*pairs), F.col(class_col))
 
 
+def faulty(rows: DataFrame, features: list[str] = FEATURES, class_col: str = "class",
+           factor: float = MM_FACTOR) -> Column:
+    """Whether a row has a zero or a value of ``factor`` times its class's exact median or more.
+
+    The medians are those of ``rows``.  Their aggregate counts distinct values, which stay
+    few however many rows there are, as instruments round what they measure.
+    """
+    medians = {r[class_col]: r.asDict() for r in rows.groupBy(class_col).agg(
+        *[F.percentile(name, F.lit(0.5)).alias(name) for name in features]).collect()}
+    found = F.lit(False)
+    for name in features if medians else []:
+        found = found | (F.col(name) == 0.0) | (F.col(name) >= _median_of(name, medians, class_col) * factor)
+    return F.coalesce(found, F.lit(False))
+
+
 def measurement_anomalies(rows: DataFrame, group_col: str = "source_file",
                           features: list[str] = FEATURES, class_col: str = "class",
                           factor: float = MM_FACTOR) -> DataFrame:

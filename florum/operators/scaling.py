@@ -54,3 +54,12 @@ def scaled_columns(rows: DataFrame, features: list[str] = FEATURES, scaling: str
     arr = vector_to_array(F.col("_scaled"))
     return model.transform(rows).select(
         *keep, *[arr[i].alias(prefix + name) for i, name in enumerate(features)])
+
+
+def clipped_features(features: list[str]) -> list[F.Column]:
+    """The entries of a min-max scaled ``features`` vector, held within 0 and 1.
+
+    Rows that the scaling was not fitted on can lie outside its range.
+    """
+    x = vector_to_array(F.col("features"))
+    return [F.greatest(F.lit(0.0), F.least(F.lit(1.0), x[j])) for j in range(len(features))]

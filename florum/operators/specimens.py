@@ -77,13 +77,3 @@ def labelled_rows(specimens: DataFrame, taxa: DataFrame,
     names = taxon_names(taxa).withColumnRenamed("name_key", "_name_key")
     return join_lookup(keyed, names, on="_name_key", how="inner").select(
         "specimen_id", "species", "class", *features, *extra)
-
-
-def write_validated(checked: DataFrame, path: str) -> tuple[str, str]:
-    """Write validated rows in one pass: ``status=usable`` and ``status=rejected``
-    (the quarantine table, each row with its reason) under ``path``, replacing
-    earlier output.  Returns the two folder paths."""
-    status = F.when(F.col("reason").isNull(), F.lit("usable")).otherwise(F.lit("rejected"))
-    (checked.withColumn("status", status)
-     .write.mode("overwrite").partitionBy("status").parquet(path))
-    return f"{path}/status=usable", f"{path}/status=rejected"

@@ -20,6 +20,7 @@ from florum.plans import models
 from florum.plans.prepare import LabelledData
 
 SAMPLE_COLUMNS = ["sample_id", "site_id", *FEATURES]
+FITS_AT_ONCE = 5
 
 
 def fit_species_model(data: LabelledData, estimator=None, scaling: str = STANDARD,
@@ -99,9 +100,9 @@ def decision_grid(data: LabelledData, pairs: list[tuple[str, str]] | None = None
             F.col(x_name).alias("x"), F.col(y_name).alias("y"),
             F.col("prediction"), class_of("prediction", data.classes).alias("species"))
 
-    # The fits are independent chains of small jobs; run them side by side.
+    # The fits are independent chains of small jobs; some run side by side, as each caches its rows.
     tasks = [(x, y, name) for x, y in pairs for name in model_names]
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+    with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
         grids = list(pool.map(inheritable_thread_target(spark)(one), tasks))
     out = grids[0]
     for g in grids[1:]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -14,6 +14,8 @@ from florum.operators.scaling import MINMAX, NONE, STANDARD, fit_features
 from florum.operators.specimens import FEATURES, labelled_rows
 from florum.operators.split import TRAIN, assign_split
 
+SCORED_COLUMNS = ["specimen_id", "species", "label", *FEATURES]
+
 # Feature scaling each model family is trained on.
 SCALING = {
     "logistic_regression": STANDARD,
@@ -31,6 +33,8 @@ class LabelledData:
     classes: list[str]
     features: list[str]
     cached: DataFrame | None = None
+    columns: list[str] = field(default_factory=lambda: list(SCORED_COLUMNS))  # kept beside predictions
+    class_col: str = "class"
 
     @property
     def num_classes(self) -> int:
@@ -41,28 +45,42 @@ class LabelledData:
         if self.cached is not None:
             self.cached.unpersist()
 
+    def __enter__(self) -> LabelledData:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release()
+
 
 MIN_PARTITIONS = 8
 ROWS_PER_PARTITION = 1_000_000
 
 
-def prepare_labelled(specimens: DataFrame, taxa: DataFrame, features: list[str] = FEATURES,
-                     seed: int = 42, partitions: int | None = None) -> LabelledData:
-    """Resolve labels, assign split and folds by key, and lay the rows out for fitting.
+def prepare_rows(rows: DataFrame, features: list[str], key: str, class_col: str = "class", seed: int = 42,
+                 partitions: int | None = None, columns: list[str] | None = None) -> LabelledData:
+    """Number the classes, assign split and folds by ``key``, and lay the rows out for fitting.
 
-    The rows are hash-partitioned by ``specimen_id`` into partitions whose number
+    The rows are hash-partitioned by key and features into partitions whose number
     follows from the number of rows alone, and sorted within them.  That layout makes fits repeatable (MLlib's
-    sampling depends on partitioning) and spreads a single-file input over all
-    cores.  The result is persisted once (memory, spilling to disk) and reused by
+    sampling depends on partitioning), spreads a single-file input over all
+    cores and keeps a frequent key from filling one partition.  The result is persisted once
+    (memory, spilling to disk) and reused by
     the label count, the scaler and every fit; lost blocks are recomputed.
     """
-    parts = partitions or MIN_PARTITIONS + specimens.count() // ROWS_PER_PARTITION
-    rows = assign_split(labelled_rows(specimens, taxa, features), seed=seed)
-    rows = (rows.repartition(parts, "specimen_id")
-            .sortWithinPartitions("specimen_id", *features, "species")
+    parts = partitions or MIN_PARTITIONS + rows.count() // ROWS_PER_PARTITION
+    rows = (assign_split(rows, key=key, seed=seed).repartition(parts, key, *features)
+            .sortWithinPartitions(key, *features, class_col)
             .persist(StorageLevel.MEMORY_AND_DISK))
-    classes = class_names(rows)
-    return LabelledData(with_label(rows, classes), classes, list(features), cached=rows)
+    classes = class_names(rows, class_col)
+    return LabelledData(with_label(rows, classes, class_col), classes, list(features), cached=rows,
+                        columns=columns or [key, *features, class_col, "label"], class_col=class_col)
+
+
+def prepare_labelled(specimens: DataFrame, taxa: DataFrame, features: list[str] = FEATURES,
+                     seed: int = 42, partitions: int | None = None) -> LabelledData:
+    """Resolve the labels of specimens and prepare the usable rows (see :func:`prepare_rows`)."""
+    return prepare_rows(labelled_rows(specimens, taxa, features), features, "specimen_id", seed=seed,
+                        partitions=partitions, columns=SCORED_COLUMNS)
 
 
 def featurize(data: LabelledData, scaling: str) -> tuple[DataFrame, PipelineModel]:
@@ -74,5 +92,3 @@ def featurize(data: LabelledData, scaling: str) -> tuple[DataFrame, PipelineMode
 def train_rows(prepared: DataFrame) -> DataFrame:
     return prepared.filter(F.col("dataset_type") == TRAIN)
 
-
-SCORED_COLUMNS = ["specimen_id", "species", "label", *FEATURES]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from florum.operators import naive_bayes as nb
 from florum.operators.labels import class_of
 from florum.operators.metrics import classification_report
-from florum.operators.scaling import MINMAX, NONE, STANDARD
+from florum.operators.scaling import MINMAX, NONE, STANDARD, clipped_features, fit_features
 from florum.operators.split import TEST
 from florum.plans import models
 from florum.plans.prepare import SCORED_COLUMNS, LabelledData, featurize, train_rows
@@ -47,6 +47,18 @@ def fit_and_score(model: str, data: LabelledData, estimator=None) -> DataFrame:
             .select(*SCORED_COLUMNS, "prediction", "probability"))
 
 
+def fit_on_rows(model: str, data: LabelledData, fitting: DataFrame, scored: DataFrame) -> DataFrame:
+    """``scored`` with predictions of a model that learns from ``fitting`` alone, scaling included."""
+    if model == "naive_bayes":
+        scaling, x = fit_features(fitting, data.features, MINMAX), clipped_features(data.features)
+        stats = nb.collect_fold_stats(scaling.transform(fitting).withColumn("_one", F.lit(0)), x,
+                                      data.num_classes, fold_col="_one")[0]
+        return nb.predict(scaling.transform(scored), nb.fit_from_stats(stats, 1.0), x)
+    scaling = fit_features(fitting, data.features, SINGLE_SCALING[model])
+    fitted = fixed_estimator(model, data).fit(scaling.transform(fitting))
+    return models.scored_columns(fitted.transform(scaling.transform(scored)), data.columns)
+
+
 def _multinomial_inputs(data: LabelledData) -> tuple[DataFrame, list]:
     prepared, _ = featurize(data, MINMAX)
     x = vector_to_array(F.col("features"))
