@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import pytest
 
@@ -42,8 +43,8 @@ def test_malformed_csv_field_is_an_error(spark, tmp_path):
         read_csv(spark, str(tmp_path / "a.csv"), "name string, n int").collect()
 
 
-def test_latest_complete_output_replaces_earlier_ones(spark, tmp_path):
-    name = f"job-{tmp_path.name}"
+def test_latest_complete_output_replaces_earlier_ones(spark):
+    name = f"job-{uuid.uuid4().hex}"  # the shared folder can hold output of earlier test runs
     assert latest_version(spark, name, "x") is None
     for n in (1, 2):
         spark.range(n).write.parquet(next_version(spark, name, "x"))
