@@ -114,7 +114,8 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
                             dtype=object)
 
     others = [F.col(f"`{c}`") for c in pages.columns if c != "text"]
-    known = frames(pages, url_col, html_col).withColumnsRenamed({"host": "_host", "frame": "_frame"})
+    # As a table of known size, frames are broadcast if they are small, and no page is shuffled.
+    known = stored(frames(pages, url_col, html_col), "frames").withColumnsRenamed({"host": "_host", "frame": "_frame"})
     return pages.withColumn("_host", host(F.col(url_col))).join(known, "_host", "left").select(
         *others, F.pandas_udf(run, "string")(F.col(html_col), F.col("_frame")).alias("text"))
 
