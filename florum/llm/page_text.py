@@ -1,24 +1,31 @@
 """Main text of web pages, by deducing the template that pages of one host share.
 
-Tags are the template's tokens.  Over all pages of a host, each tag has an occurrence vector:
-how often it appears on every page.  Tags with equal vectors form an equivalence class, and the
-class whose tags appear once on each page is the template's frame.  On a page the frame's tags
-nest into one another and leave slots between them; slots inside the article are extracted, or,
-where the frame has none, all slots that are not menus, footers or other boilerplate.
-
-Vectors are only ever held as sums of hashes per host and tag, so a host of any size is counted
-like any other, without its pages meeting in one task.
-
-Defined cases: null or empty html gives an empty text.  A host of one page is its own template;
-pages without a url share the host "".  Tags cut off at the end of a page are closed there.
-Repeated rows are extracted each; other columns are passed through.
+The template's tokens are elements, told apart by their path of tag names, classes and roles, and
+blocks of text at their path.  Over all pages of a host, each token has an occurrence vector: how
+often it appears on every page.  Tokens with equal vectors form an equivalence class.  A class
+belongs to the template if all pages of the host have it, or if it ties text to an element that
+only one kind of page has.  Elements nest, and so do their classes; what they leave open are the
+slots.  Slots inside the article are extracted, or, where a page has none, all slots that are not
+menus, footers or other boilerplate.  Text of the template itself is left out.
+
+A vector is only ever held as a hash of its pages per host, token and count, so a host of any size
+is counted like any other, without its pages meeting in one task.
+
+Defined cases: null or empty html gives an empty text.  Pages without tags and further copies of a
+page don't count towards the template.  Hosts of one or two pages have no template text; pages
+without a url share the host "".  A page that holds nothing but template text keeps it.  Tags cut
+off at the end of a page are closed there.  Repeated rows are extracted each; other columns are
+passed through.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +37,7 @@ from florum.sources.tables import read_table
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*>|<(?P<close>/?)(?P<name>[a-z][a-z0-9-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)", re.S | re.I)
-NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+NAMED = re.compile(r"(?<![\w-])(?:class|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 INLINE = frozenset("a abbr b bdi bdo br cite code del dfn em font i img ins kbd mark q s samp small span strong sub sup "
                    "time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -41,83 +48,148 @@ BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_\"'-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|nav\w*|newsletter|"
     r"notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_\"'-])", re.I)
 
+PAGE, ELEMENT, ARTICLE_ELEMENT, TEXT, ARTICLE_TEXT = range(5)  # kinds of tokens
+SUPPORT = 1.0             # share of a host's pages that makes a class part of the template
+LEAST_PAGES = 3           # pages that must share a text
+LEAST_PAGES_ARTICLE = 20  # the same inside articles, where near copies of a page share theirs
+KIND_SHARE = 0.1          # least share of a host's pages that are a kind of page of their own
 
-def tags(page: str) -> Iterator[tuple[str, bool, str, bool, int, int]]:
-    """Tags in order: token (name and attributes that name it), closing, name, boilerplate, start, end."""
-    for m in TOKEN.finditer(page):
-        name = (m["name"] or "").lower()
-        names = "" if not name or m["close"] else " ".join(NAMED.findall(m["rest"]))
-        yield (f"{m['close'] or ''}{name} {names}".strip(), bool(m["close"]), name,
-               name in BOILERPLATE or bool(names and BOILERPLATE_NAMES.search(names)), m.start(), m.end())
 
+class Block(NamedTuple):
+    """Text between two tags that aren't inline, its token and the articles around it."""
 
-def extract(page: str, frame: set[str]) -> str:
-    """The text of the slots that count as content, one block after another."""
-    found = list(tags(page))
-    inner = any(name in ARTICLE and token in frame for token, close, name, *_ in found if not close)
-    stack: list[tuple[str, bool, bool]] = []  # name, inside boilerplate, inside the article
-    blocks, parts, at = [], [], 0
-    for token, close, name, boilerplate, start, end in [*found, ("", False, "end", False, len(page), len(page))]:
-        outside, article = stack[-1][1:] if stack else (False, False)
-        if start > at and not outside and (article or not inner):
-            parts.append(page[at:start])
-        at = end
+    text: str
+    token: int
+    articles: tuple[int, ...]
+    boilerplate: bool
+
+
+def hashed(token: str) -> int:
+    return int.from_bytes(blake2b(token.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
+def parse(page: str) -> tuple[list[tuple[int, int]], list[Block]]:
+    """The elements of a page as (kind, token), and its blocks of text."""
+    elements: list[tuple[int, int]] = []
+    blocks: list[Block] = []
+    parts: list[str] = []
+    stack: list[tuple[str, str, tuple[int, ...], bool]] = [("", "", (), False)]  # name, path, articles, boilerplate
+    hidden = at = 0  # hidden: size of the stack at an inline element that is boilerplate
+
+    def end_block() -> None:
+        text = " ".join(html.unescape("".join(parts)).split())
+        parts.clear()
+        if text:
+            _, path, articles, boilerplate = stack[-1]
+            blocks.append(Block(text, hashed(f"{path}\n{text}"), articles, boilerplate))
+
+    for m in TOKEN.finditer(page):
+        if m.start() > at and not hidden:
+            parts.append(page[at:m.start()])
+        at = m.end()
+        name = (m["name"] or "").lower()
         if not name:
             continue
         if name == "br":
             parts.append(" ")
         elif name not in INLINE:
-            blocks.append("".join(parts))
-            parts = []
-        if close:
-            names = [s[0] for s in stack]
-            if name in names:
-                del stack[len(names) - 1 - names[::-1].index(name):]
+            end_block()
+        if m["close"]:
+            k = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name), len(stack))
+            del stack[k:]
         elif name not in VOID:
-            if name in ("p", "li") and stack and stack[-1][0] == name:
-                outside, article = stack.pop()[1:]
-            stack.append((name, outside or boilerplate, article or (name in ARTICLE and token in frame)))
-    texts = (" ".join(html.unescape(b).split()) for b in blocks)
-    return "\n\n".join(t for t in texts if t)
+            if name in ("p", "li"):
+                k = len(stack) - 1
+                while stack[k][0] in INLINE:
+                    k -= 1
+                if stack[k][0] == name:
+                    del stack[k:]
+            _, path, articles, boilerplate = stack[-1]
+            names = " ".join(map("".join, NAMED.findall(m["rest"]))).lower() if "=" in m["rest"] else ""
+            named = name in BOILERPLATE or bool(names and BOILERPLATE_NAMES.search(names))
+            if name in INLINE:
+                if named and not hidden:
+                    hidden = len(stack) + 1
+            else:
+                path = f"{path}/{name} {names}"
+                token = hashed(path)
+                boilerplate = boilerplate or named
+                main = name in ARTICLE and not boilerplate
+                elements.append((ARTICLE_ELEMENT if main else ELEMENT, token))
+                if main:
+                    articles = (*articles, token)
+            stack.append((name, path, articles, boilerplate))
+        if len(stack) < hidden:
+            hidden = 0
+    if not hidden:
+        parts.append(page[at:])
+    end_block()
+    return elements, blocks
+
+
+def extract(page: str, template: set[int]) -> str:
+    """The text of the slots that count as content, one block after another."""
+    elements, blocks = parse(page)
+    inner = any(kind == ARTICLE_ELEMENT and token in template for kind, token in elements)
+    found = [b for b in blocks if not b.boilerplate and (not inner or not template.isdisjoint(b.articles))]
+    return "\n\n".join(b.text for b in [b for b in found if b.token not in template] or found)
 
 
 def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/@]*@)?([^/:?#]*)", 1))
 
 
-def frames(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``host`` and ``frame``: the class of tags that appear once on each of the host's pages."""
+def templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """``host`` and ``template``: the tokens of its articles and of the text that its pages share."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for where, page in zip(batch["host"], batch["html"]):
-                seen: dict[str, int] = {}
-                for token, *_ in tags(page or ""):
-                    seen[token] = seen.get(token, 0) + 1
-                rows += [(where, "", 1)] + [(where, token, n) for token, n in seen.items() if token]
-            yield pd.DataFrame(rows, columns=["host", "token", "n"])
-
-    counts = pages.select(host(F.col(url_col)).alias("host"), F.col(html_col).alias("html")).mapInPandas(
-        count, "host string, token string, n int")
-    vectors = stored(counts.groupBy("host", "token").agg(
-        F.count("*").alias("on_pages"), F.max("n").alias("most")), "tag-vectors")
-    n_pages = vectors.filter("token = ''").select("host", F.col("on_pages").alias("pages"))
-    once = vectors.filter("token <> '' and most = 1").join(n_pages, "host").filter("on_pages = pages")
-    return once.groupBy("host").agg(F.sort_array(F.collect_list("token")).alias("frame"))
+                elements, blocks = parse(page or "")
+                if elements:
+                    seen = Counter(elements)
+                    seen.update((ARTICLE_TEXT if b.articles else TEXT, b.token) for b in blocks if not b.boilerplate)
+                    rows.append((where, hashed("\n".join(b.text for b in blocks)), [
+                        {"kind": kind, "token": token, "n": n} for (kind, token), n in [((PAGE, 0), 1), *seen.items()]]))
+            yield pd.DataFrame(rows, columns=["host", "page", "tokens"])
+
+    counted = pages.select(host(F.col(url_col)).alias("host"), F.col(html_col).alias("html")).mapInPandas(
+        count, "host string, page bigint, tokens array<struct<kind:int,token:bigint,n:int>>")
+    tokens = counted.dropDuplicates(["host", "page"]).select("host", "page", F.inline("tokens"))
+    # Pages hash to distinct numbers, so their exclusive or stands for the set of pages.
+    vectors = stored(tokens.groupBy("host", "kind", "token", "n").agg(
+        F.count("*").alias("pages"), F.bit_xor("page").alias("vector")).filter(
+        F.col("kind").isin(PAGE, ARTICLE_ELEMENT) | (F.col("pages") >= LEAST_PAGES)), "tag-vectors")
+
+    # Articles come once on a page; those that come in numbers are teasers or comments.
+    articles = vectors.filter(F.col("kind") == ARTICLE_ELEMENT).groupBy("host", "token").agg(
+        F.sum("pages").alias("on"), F.sum(F.when(F.col("n") == 1, F.col("pages")).otherwise(0)).alias("once")).filter(
+        "once = on").select("host", "token")
+
+    total = vectors.filter(F.col("kind") == PAGE).select("host", F.col("pages").alias("total"))
+    is_text = F.col("kind").isin(TEXT, ARTICLE_TEXT)
+    classes = vectors.filter(is_text | (F.col("kind") == ELEMENT)).groupBy("host", "vector", "pages").agg(
+        F.max((F.col("kind") == ELEMENT) & (F.col("n") == 1)).alias("tied"),
+        F.collect_list(F.when(is_text, F.struct("kind", "token"))).alias("texts")).filter(F.size("texts") > 0)
+    shared = F.col("pages") >= SUPPORT * F.col("total")
+    own_kind = F.col("tied") & (F.col("pages") >= F.greatest(F.lit(LEAST_PAGES_ARTICLE), KIND_SHARE * F.col("total")))
+    texts = classes.join(total, "host").filter(shared | own_kind).select(
+        "host", "pages", shared.alias("shared"), F.inline("texts")).filter(
+        (F.col("kind") == TEXT) | (F.col("shared") & (F.col("pages") >= LEAST_PAGES_ARTICLE))).select("host", "token")
+    return articles.union(texts).groupBy("host").agg(F.collect_list("token").alias("template"))
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` with ``text``: the main text, its blocks in page order and separated by an empty line."""
     def run(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, templates in columns:
-            yield pd.Series([extract(t or "", set(f) if f is not None else set()) for t, f in zip(texts, templates)],
-                            dtype=object)
+        for texts, known in columns:
+            yield pd.Series([extract(t or "", set(k) if k is not None else set()) for t, k in zip(texts, known)], dtype=object)
 
     others = [F.col(f"`{c}`") for c in pages.columns if c != "text"]
-    # As a table of known size, frames are broadcast if they are small, and no page is shuffled.
-    known = stored(frames(pages, url_col, html_col), "frames").withColumnsRenamed({"host": "_host", "frame": "_frame"})
+    # As a table of known size, templates are broadcast if they are small, and no page is shuffled.
+    known = stored(templates(pages, url_col, html_col), "templates").withColumnsRenamed({"host": "_host", "template": "_template"})
     return pages.withColumn("_host", host(F.col(url_col))).join(known, "_host", "left").select(
-        *others, F.pandas_udf(run, "string")(F.col(html_col), F.col("_frame")).alias("text"))
+        *others, F.pandas_udf(run, "string")(F.col(html_col), F.col("_template")).alias("text"))
 
 
 def page_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
