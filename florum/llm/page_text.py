@@ -3,7 +3,7 @@
 The template's tokens are elements, told apart by their path of tag names, classes and roles, and
 blocks of text at their path.  Over all pages of a host, each token has an occurrence vector: how
 often it appears on every page.  Tokens with equal vectors form an equivalence class.  A class
-belongs to the template if all pages of the host have it, or if it ties text to an element that
+belongs to the template if most pages of the host have it, or if it ties text to an element that
 only one kind of page has.  Elements nest, and so do their classes; what they leave open are the
 slots.  Slots inside the article are extracted, or, where a page has none, all slots that are not
 menus, footers or other boilerplate.  Text of the template itself is left out.
@@ -49,7 +49,7 @@ BOILERPLATE_NAMES = re.compile(
     r"notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_\"'-])", re.I)
 
 PAGE, ELEMENT, ARTICLE_ELEMENT, TEXT, ARTICLE_TEXT = range(5)  # kinds of tokens
-SUPPORT = 1.0             # share of a host's pages that makes a class part of the template
+SUPPORT = 0.8             # share of a host's pages that makes a class part of the template
 LEAST_PAGES = 3           # pages that must share a text
 LEAST_PAGES_ARTICLE = 20  # the same inside articles, where near copies of a page share theirs
 KIND_SHARE = 0.1          # least share of a host's pages that are a kind of page of their own
@@ -111,7 +111,7 @@ def parse(page: str) -> tuple[list[tuple[int, int]], list[Block]]:
                 if named and not hidden:
                     hidden = len(stack) + 1
             else:
-                path = f"{path}/{name} {names}"
+                path = f"{path}/{name} {re.sub('[0-9]+', '0', names)}"  # numbers in names differ from page to page
                 token = hashed(path)
                 boilerplate = boilerplate or named
                 main = name in ARTICLE and not boilerplate
@@ -161,10 +161,10 @@ def templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
         F.count("*").alias("pages"), F.bit_xor("page").alias("vector")).filter(
         F.col("kind").isin(PAGE, ARTICLE_ELEMENT) | (F.col("pages") >= LEAST_PAGES)), "tag-vectors")
 
-    # Articles come once on a page; those that come in numbers are teasers or comments.
+    # Articles come once on a page; those that mostly come in numbers are teasers or comments.
     articles = vectors.filter(F.col("kind") == ARTICLE_ELEMENT).groupBy("host", "token").agg(
         F.sum("pages").alias("on"), F.sum(F.when(F.col("n") == 1, F.col("pages")).otherwise(0)).alias("once")).filter(
-        "once = on").select("host", "token")
+        "2 * once > on").select("host", "token")
 
     total = vectors.filter(F.col("kind") == PAGE).select("host", F.col("pages").alias("total"))
     is_text = F.col("kind").isin(TEXT, ARTICLE_TEXT)
