@@ -42,11 +42,11 @@ INLINE = frozenset("a abbr b bdi bdo br cite code del dfn em font i img ins kbd
                    "time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
-BOILERPLATE = frozenset("nav header footer aside form button select dialog head menu".split())
-# Words in class, id or role that name boilerplate.
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_\"'-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|nav\w*|newsletter|"
-    r"notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_\"'-])", re.I)
+BOILERPLATE = frozenset("nav footer aside button select dialog head menu".split())
+# Whole values of class or role that name boilerplate.
+BOILERPLATE_NAMES = frozenset(
+    "ad ads advert advertisement banner breadcrumb breadcrumbs comments complementary consent contentinfo cookies disqus footer "
+    "menubar nav navbar navigation newsletter popup promo related share sharing sidebar social sponsored subscribe".split())
 
 PAGE, ELEMENT, ARTICLE_ELEMENT, TEXT, ARTICLE_TEXT = range(5)  # kinds of tokens
 SUPPORT = 0.8             # share of a host's pages that makes a class part of the template
@@ -104,9 +104,10 @@ def parse(page: str) -> tuple[list[tuple[int, int]], list[Block]]:
                     k -= 1
                 if stack[k][0] == name:
                     del stack[k:]
-            _, path, articles, boilerplate = stack[-1]
+            parent, path, articles, boilerplate = stack[-1]
             names = " ".join(map("".join, NAMED.findall(m["rest"]))).lower() if "=" in m["rest"] else ""
-            named = name in BOILERPLATE or bool(names and BOILERPLATE_NAMES.search(names))
+            named = (name in BOILERPLATE or name == "header" and parent in ("", "html", "body")
+                     or name not in ("html", "body") and not BOILERPLATE_NAMES.isdisjoint(names.split()))
             if name in INLINE:
                 if named and not hidden:
                     hidden = len(stack) + 1
