@@ -2,8 +2,8 @@
 
 The rules' regular expressions are compiled together: Thompson fragments, subset construction,
 then minimisation into one transition table.  A text is read once, byte by byte, whatever the
-number of rules, and the automaton reports which rules match somewhere in it.  Only where a
-rule was reported are the exact spans taken, with the rule's own pattern.
+number of rules, and the automaton reports where which rule matches.  The rule's own pattern
+only settles the bounds, in the short stretch around a report that a match can't leave.
 
 Spans are in code points with the end exclusive, leftmost first and without overlap within a
 kind.  Defined cases: a null or empty text holds no secret; each row is scanned by itself, so
@@ -15,8 +15,10 @@ from __future__ import annotations
 import re
 import re._constants as op
 import re._parser as regex_parser
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import length_hint
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -38,21 +40,25 @@ class Rule:
     """``pattern`` finds candidates; those count whose ``group`` has ``least`` characters or more.
 
     ``strict`` matches wherever a candidate that counts lies; it feeds the automaton.
+    ``within`` are the characters, all ASCII, that a candidate can hold.
     """
 
     kind: str
     pattern: str
     strict: str
+    within: str
     group: int = 0
     least: int = 0
 
 
 ASSIGNED = rf"(?:{KEYWORDS})[\"']?\x20*[:=]\x20*[\"']?"
+UPPER, LOWER, DIGITS = string.ascii_uppercase, string.ascii_lowercase, string.digits
 RULES = (
-    Rule("assign", rf"{ASSIGNED}([A-Za-z0-9+/_.=-]+)", rf"{ASSIGNED}[A-Za-z0-9+/_.=-]{{6}}", 1, 6),
-    Rule("access", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]{16}", 0, 20),
-    Rule("hex", r"[0-9a-f]+", r"[0-9a-f]{24}", 0, 24),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("assign", rf"{ASSIGNED}([A-Za-z0-9+/_.=-]+)", rf"{ASSIGNED}[A-Za-z0-9+/_.=-]{{6}}",
+         UPPER + LOWER + DIGITS + "+/_.=-\"' :", 1, 6),
+    Rule("access", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]{16}", UPPER + DIGITS, 0, 20),
+    Rule("hex", r"[0-9a-f]+", r"[0-9a-f]{24}", DIGITS + "abcdef", 0, 24),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", UPPER + " -"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -131,15 +137,14 @@ class Automaton:
     table: list[list[int]]
     reports: list[int]
 
-    def scan(self, text: bytes) -> int:
-        """Bit set of the rules that match anywhere in ``text``, read once."""
-        rows = self._linked()
-        row, found = rows[0], 0
-        for symbol in text.translate(self.symbols):
+    def scan(self, text: bytes) -> Iterator[tuple[int, int]]:
+        """Where matches end in ``text``, read once, each with the bit set of its rules."""
+        row = self._linked()[0]
+        symbols = iter(text.translate(self.symbols))
+        for symbol in symbols:
             row = row[symbol]
             if row[-1]:
-                found |= row[-1]
-        return found
+                yield len(text) - length_hint(symbols), row[-1]
 
     def _linked(self) -> list[list]:
         """Rows that hold the next rows themselves, and their report at the end."""
@@ -202,17 +207,31 @@ def minimise(automaton: Automaton) -> Automaton:
 def find_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with ``secrets``: (kind, start, end) by start, then in the order of the rules."""
     automaton = compile_rules([r.strict for r in rules])
-    patterns = [re.compile(r.pattern) for r in rules]
+    patterns = [re.compile(r.pattern.encode()) for r in rules]
+    within = [frozenset(r.within.encode()) for r in rules]
 
     def spans(text: str | None) -> list[tuple[str, int, int]]:
-        text = text or ""
-        hits = automaton.scan(text.encode("utf-8", "surrogatepass"))
-        found = []
-        for k, rule in enumerate(rules):
-            if hits >> k & 1:
-                found += [(m.start(), k, m.end()) for m in patterns[k].finditer(text)
-                          if m.end(rule.group) - m.start(rule.group) >= rule.least]
-        return [(rules[k].kind, start, end) for start, k, end in sorted(found)]
+        data = (text or "").encode("utf-8", "surrogatepass")
+        found, done = [], [0] * len(rules)  # done: where each rule's last stretch ended
+        for at, hits in automaton.scan(data):
+            for k, rule in enumerate(rules):
+                if hits >> k & 1 and at > done[k]:
+                    start = end = at
+                    while start > done[k] and data[start - 1] in within[k]:
+                        start -= 1
+                    while end < len(data) and data[end] in within[k]:
+                        end += 1
+                    done[k] = end
+                    found += [(m.start(), k, m.end()) for m in patterns[k].finditer(data, start, end)
+                              if m.end(rule.group) - m.start(rule.group) >= rule.least]
+        found.sort()
+        if text and len(data) > len(text):  # from bytes to code points
+            points, before, last = {}, 0, 0
+            for at in sorted({at for start, _, end in found for at in (start, end)}):
+                before += len(data[last:at].decode("utf-8", "surrogatepass"))
+                points[at], last = before, at
+            found = [(points[start], k, points[end]) for start, k, end in found]
+        return [(rules[k].kind, start, end) for start, k, end in found]
 
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
