@@ -40,7 +40,8 @@ class Rule:
     """``pattern`` finds candidates; those count whose ``group`` has ``least`` characters or more.
 
     ``strict`` matches wherever a candidate that counts lies; it feeds the automaton.
-    ``within`` are the characters, all ASCII, that a candidate can hold.
+    ``within`` are the characters, all ASCII, that a candidate can hold.  What ``tail`` matches
+    right after a candidate belongs to the secret.
     """
 
     kind: str
@@ -49,16 +50,24 @@ class Rule:
     within: str
     group: int = 0
     least: int = 0
+    tail: str = ""
 
 
 ASSIGNED = rf"(?:{KEYWORDS})[\"']?\x20*[:=]\x20*[\"']?"
+# A key reaches to its END line or, where that is missing, over its header and base64 lines.
+# Line breaks may be written as \\n, as in JSON.
+BREAK = r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*"
+KEY_BODY = (r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+            rf"|(?:{BREAK}[A-Za-z-]+: [^\r\n\\]*)*(?:{BREAK})?(?:{BREAK}[A-Za-z0-9+/]{{16,}}={{0,2}})+"
+            rf"(?:{BREAK}[A-Za-z0-9+/]+={{0,2}}(?![^\s\\\"']))?")
 UPPER, LOWER, DIGITS = string.ascii_uppercase, string.ascii_lowercase, string.digits
 RULES = (
     Rule("assign", rf"{ASSIGNED}([A-Za-z0-9+/_.=-]+)", rf"{ASSIGNED}[A-Za-z0-9+/_.=-]{{6}}",
          UPPER + LOWER + DIGITS + "+/_.=-\"' :", 1, 6),
     Rule("access", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]{16}", UPPER + DIGITS, 0, 20),
     Rule("hex", r"[0-9a-f]+", r"[0-9a-f]{24}", DIGITS + "abcdef", 0, 24),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", UPPER + " -"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", UPPER + " -",
+         tail=KEY_BODY),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -208,6 +217,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...
     """``docs`` with ``secrets``: (kind, start, end) by start, then in the order of the rules."""
     automaton = compile_rules([r.strict for r in rules])
     patterns = [re.compile(r.pattern.encode()) for r in rules]
+    tails = [re.compile(r.tail.encode()) for r in rules]
     within = [frozenset(r.within.encode()) for r in rules]
 
     def spans(text: str | None) -> list[tuple[str, int, int]]:
@@ -222,7 +232,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...
                     while end < len(data) and data[end] in within[k]:
                         end += 1
                     done[k] = end
-                    found += [(m.start(), k, m.end()) for m in patterns[k].finditer(data, start, end)
+                    found += [(m.start(), k, (tails[k].match(data, m.end()) or m).end()) for m in patterns[k].finditer(data, start, end)
                               if m.end(rule.group) - m.start(rule.group) >= rule.least]
         found.sort()
         if text and len(data) > len(text):  # from bytes to code points
