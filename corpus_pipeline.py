@@ -31,9 +31,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    dropped = near_duplicates.near_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One document of each group of near duplicates, the one with the smallest id."""
+    # Ids can be missing or repeated, so rows are told apart by numbers that are stored with them.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicates(rows, id_col="_row").select("_row", "component_id")
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"].alias("kept"))
+    dropped = groups.join(kept, "component_id").filter("_row <> kept").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
