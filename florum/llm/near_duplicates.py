@@ -3,15 +3,14 @@
 1. Each document becomes a set of word shingles under one hash function; its sketch is the k
    smallest hashes.  Documents with equal sets are one class from here on.
 2. Inverted lists of the retained values generate overlaps.  Linked sets share most of their
-   sketches, so each class needs to be listed under its rarest values only; passages that many
-   documents share stay out of the lists unless they make up most of a document.
-3. Classes that meet in lists form clusters.  Inside a cluster the sketch of each union filters
-   pairs, and those left are compared on full sets.  Only links that join two components are
-   returned, so a group of near copies yields as many rows as it has members, not pairs.
-   Large clusters are cut into blocks, and each pair of blocks is a task of bounded size.
+   sketches, so each class needs to be listed under its rarest values only.  Values that very many
+   classes retain are listed in pairs, since linked sets have two in common.
+3. Within a list, the sketch of each union estimates the similarity and rules out most pairs.
+4. What is left forms small clusters, which are compared on full sets.  Classes already connected are
+   not compared again, so a group of near copies takes about one comparison for each member.
 
-A link is missed only if two linked sets share unusually few retained values, which
-:func:`listed_values` keeps below one in 10^8; there is no other loss and no cap.
+A link is missed only if two linked sets share unusually few retained values, with odds of about one
+in 10^8; there is no other loss and no cap.
 
 Defined cases: texts that are null, empty or blank have no shingle and no link.  Rows with equal
 texts are linked.  Ids must be integers; rows with a null id belong to the component of their
@@ -24,18 +23,20 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from florum.llm.components import connected_components
+from florum.llm.set_links import group_links, least_linked, meeting_keys, with_shingles
 from florum.llm.shingles import mix, shingle_sets
 from florum.llm.storage import stored
 from florum.sources.tables import read_table
 
 SKETCH = 48                       # retained values per document
-BLOCK_CLASSES = 2000              # classes and shingles in a block of a large cluster
-BLOCK_SHINGLES = 4_000_000
+COMMON = 1000                     # classes in a list from which its value counts as common
+DEVIATIONS = 6                    # standard deviations by which an estimate may fall short
+END = np.uint64(2**64 - 1)
 TEXTS_AT_ONCE = 500
 
 
@@ -54,23 +55,22 @@ def listed_values(percent: int, size: int = SKETCH) -> int:
 
 
 def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.iloc[i:i + TEXTS_AT_ONCE]
-                sets = shingle_sets(part["text"].tolist(), words)
-                yield pd.DataFrame({
-                    "id": part["id"], "n": [len(s) for s in sets],
-                    "h1": np.array([np.add.reduce(s) for s in sets], np.uint64).view(np.int64),
-                    "h2": np.array([np.add.reduce(mix(s)) for s in sets], np.uint64).view(np.int64),
-                    "sketch": [s[:SKETCH].view(np.int64) for s in sets]})
-
-    return docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).mapInPandas(
+                part = batch.slice(i, TEXTS_AT_ONCE)
+                sets = shingle_sets(part["text"].to_pylist(), words)
+                sums = np.array([(np.add.reduce(s), np.add.reduce(mix(s))) for s in sets], np.uint64).view(np.int64)
+                yield pa.RecordBatch.from_arrays([
+                    part["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]),
+                    pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64()))], ["id", "n", "h1", "h2", "sketch"])
+
+    return docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).mapInArrow(
         run, "id bigint, n bigint, h1 bigint, h2 bigint, sketch array<bigint>")
 
 
-def _clusters(classes: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``component`` of classes that share one of their rarest retained values."""
+def _lists(classes: DataFrame, percent: int) -> DataFrame:
+    """Inverted lists (key, id): classes under their rarest retained values, or under pairs of common ones."""
     postings = classes.select("id", "n", F.explode("sketch").alias("value"))
     shared = postings.groupBy("value").agg(F.count("*").alias("df")).filter("df > 1")
     listed, small = listed_values(percent), math.floor(SKETCH * percent / 100)
@@ -79,105 +79,65 @@ def _clusters(classes: DataFrame, percent: int) -> DataFrame:
     most = F.when(F.col("n") <= small, F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).otherwise(listed)
     kept = F.least("n", F.lit(SKETCH))
     found = F.sort_array(F.collect_list(F.struct("df", "value")))
+    # One value more than needed for a common one, so that linked sets have two in common.
     rare = (postings.join(shared, "value").groupBy("id", "n").agg(found.alias("found"))
-            .withColumn("take", (most - (kept - F.size("found"))).cast("int")).filter("take > 0")
-            .select("id", F.explode(F.slice("found", 1, F.col("take"))["value"]).alias("value")))
-    lists = stored(rare, "inverted-lists")
-    leaders = lists.groupBy("value").agg(F.min("id").alias("leader"))
-    return connected_components(lists.join(leaders, "value").select("leader", "id"))
-
-
-def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """The smallest id of each set's component, where similar sets are linked; exact."""
-    n = len(ids)
-    sizes = np.array([len(s) for s in sets])
-    component = np.arange(n)
-    listed = listed_values(percent)
-
-    def postings(parts: list[np.ndarray]):
-        rows = np.repeat(np.arange(n), [len(p) for p in parts])
-        values = np.concatenate(parts)
-        order = np.argsort(values, kind="stable")
-        ordered, rows = values[order], rows[order]
-        bounds = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
-        column = np.empty(len(values), np.int64)
-        column[order] = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        return rows, bounds, np.split(column, np.cumsum([len(p) for p in parts])[:-1])
-
-    def overlaps(lists, i: int) -> np.ndarray:
-        """Number of values that set i shares with every set."""
-        rows, bounds, columns = lists
-        starts, counts = bounds[columns[i]], np.diff(bounds)[columns[i]]
-        at = np.arange(counts.sum()) + np.repeat(starts - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts)
-        return np.bincount(rows[at], minlength=n)
-
-    sketches = postings([s[:SKETCH] for s in sets])
-    full = None
-    for i in range(n):
-        apart = component != component[i]
-        apart &= (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i]))
-        if not apart.any():
-            continue
-        # The union's sketch holds what both retained; linked sets miss few values of either.
-        retained = min(sizes[i], SKETCH)
-        apart &= overlaps(sketches, i) >= retained - listed
-        if not apart.any():
-            continue
-        full = full or postings(sets)
-        common = overlaps(full, i)
-        linked = apart & (100 * common >= percent * (sizes + sizes[i] - common))
-        if linked.any():
-            joined = np.unique(component[linked])
-            component[np.isin(component, joined)] = component[i]
-    least = np.full(n, np.iinfo(np.int64).max)
-    np.minimum.at(least, component, ids)
-    return least[component]
-
-
-def _confirmed(docs: DataFrame, classes: DataFrame, clusters: DataFrame, id_col: str, text_col: str,
-               words: int, percent: int) -> DataFrame:
-    """Edges (a, b) that connect the classes of each cluster as far as full sets are similar."""
-    members = classes.select("id", "n").join(
-        clusters.union(clusters.select("component", "component").distinct()).withColumnsRenamed({"node": "id"}), "id")
-    sizes = members.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_CLASSES), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    placed = members.join(sizes, "component").select(
-        "id", "component", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
-
-    def to_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for i in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.iloc[i:i + TEXTS_AT_ONCE]
-                yield part.drop(columns="text").assign(
-                    shingles=[s.tobytes() for s in shingle_sets(part["text"].tolist(), words)])
-
-    def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, key = [], None
-
-        def links() -> pd.DataFrame:
-            ids = np.array([r[0] for r in held], np.int64)
-            least = link_sets(ids, [np.frombuffer(r[1], np.uint64) for r in held], percent)
-            return pd.DataFrame({"a": ids, "b": least})[ids != least]
-
-        for batch in batches:
-            found = []
-            for component, i, j, id_, shingles in zip(*(batch[c] for c in ("component", "i", "j", "id", "shingles"))):
-                if (component, i, j) != key:
-                    if len(held) > 1:
-                        found.append(links())
-                    held, key = [], (component, i, j)
-                held.append((id_, shingles))
-            if found:
-                yield pd.concat(found)
-        if len(held) > 1:
-            yield links()
-
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).join(placed, "id")
-    sets = texts.mapInPandas(to_sets, "id bigint, component bigint, blocks int, block int, shingles binary")
-    pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "id", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "shingles")
-    tasks = pairs.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j", "id")
-    return tasks.mapInPandas(confirm, "a bigint, b bigint")
+            .withColumn("take", (most + 1 - (kept - F.size("found"))).cast("int")).filter("take > 0")
+            .select("id", "n", F.slice("found", 1, F.col("take")).alias("found")))
+    # Linked sets may have a single value in common only if both are this small.
+    alone = F.col("n") * percent <= 100
+    single = F.transform(F.filter("found", lambda v: alone | (v["df"] <= COMMON)), lambda v: v["value"])
+    common = F.transform(F.filter("found", lambda v: v["df"] > COMMON), lambda v: v["value"])
+    pairs = F.flatten(F.transform("common", lambda v, i: F.transform(
+        F.slice("common", i + 2, F.size("common")), lambda w: F.xxhash64(v, w))))
+    lists = rare.select("id", single.alias("single"), common.alias("common"))
+    return lists.select("id", F.explode(F.concat("single", pairs)).alias("key"))
+
+
+def link_sketches(percent: int):
+    """Links sketches whose union's sketch holds enough values of both."""
+    share = percent / 100
+
+    def link(ids: np.ndarray, payloads: list[bytes]) -> np.ndarray:
+        sketches = np.full((len(ids), SKETCH), END)
+        for row, payload in zip(sketches, payloads):
+            values = np.frombuffer(payload, ">u8")
+            row[:len(values)] = values
+        last = np.where(sketches[:, -1] < END, sketches[:, -1], END - np.uint64(1))
+
+        def partners(i: int, apart: np.ndarray) -> np.ndarray:
+            rows = np.flatnonzero(apart)
+            # Up to the lower of both last values, the union of the sketches is that of the sets.
+            end = np.minimum(last[rows], last[i])[:, None]
+            others = sketches[rows]
+            within = others <= end
+            common = (np.isin(others, sketches[i]) & within).sum(axis=1)
+            union = within.sum(axis=1) + (sketches[i] <= end).sum(axis=1) - common
+            slack = DEVIATIONS * np.sqrt(share * (1 - share) * union) + 1
+            return rows[common >= share * union - slack]
+
+        return least_linked(ids, partners)
+    return link
+
+
+def link_sets(percent: int):
+    """Links sets with the given similarity or more; exact."""
+    def link(ids: np.ndarray, payloads: list[bytes]) -> np.ndarray:
+        sets = [np.frombuffer(p, np.uint64) for p in payloads]
+        sizes = np.array([len(s) for s in sets])
+        rows = np.repeat(np.arange(len(ids)), sizes)
+        values, columns = np.unique(np.concatenate(sets), return_inverse=True)
+        order = np.argsort(columns, kind="stable")  # inverted lists of all values
+        bounds = np.searchsorted(columns[order], np.arange(len(values) + 1))
+        rows, columns = rows[order], np.split(columns, np.cumsum(sizes)[:-1])
+
+        def partners(i: int, apart: np.ndarray) -> np.ndarray:
+            starts, lengths = bounds[columns[i]], np.diff(bounds)[columns[i]]
+            at = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+            common = np.bincount(rows[at], minlength=len(ids))
+            return np.flatnonzero(apart & (100 * common >= percent * (sizes + sizes[i] - common)))
+
+        return least_linked(ids, partners)
+    return link
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -190,8 +150,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = stored(_sketches(docs, id_col, text_col, words), "sketches")
     classes = stored(rows.filter("n > 0 and id is not null").groupBy("h1", "h2").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "classes")
-    clusters = _clusters(classes, percent)
-    links = connected_components(_confirmed(docs, classes, clusters, id_col, text_col, words, percent))
+    lists = stored(meeting_keys(_lists(classes, percent)), "inverted-lists")
+    # Big-endian bytes, as the JVM writes them.
+    sketches = classes.select("id", F.unhex(F.array_join(F.transform("sketch", lambda v: F.lpad(F.hex(v), 16, "0")), "")).alias("payload"))
+    near = connected_components(group_links(
+        lists.withColumn("weight", F.lit(1)), lambda rows: rows.join(sketches, "id"), link_sketches(percent)))
+    clusters = near.union(near.select("component", "component").distinct()).select(
+        F.col("component").alias("key"), F.col("node").alias("id"))
+    clusters = stored(clusters.join(classes.select("id", F.col("n").alias("weight")), "id"), "clusters")
+    links = connected_components(group_links(clusters, with_shingles(docs, id_col, text_col, words), link_sets(percent)))
     named = classes.select("h1", "h2", "id").join(links.withColumnRenamed("node", "id"), "id", "left").select(
         "h1", "h2", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id"))
