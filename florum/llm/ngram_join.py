@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from florum.llm.components import connected_components
-from florum.llm.set_links import group_links, least_linked, meeting_keys, with_shingles
+from florum.llm.set_links import group_links, least_linked, link_sets, meeting_keys, with_shingles
 from florum.llm.shingles import mix, shingle_sets
 from florum.llm.storage import stored
 from florum.sources.tables import read_table
@@ -110,22 +110,6 @@ def link_points(percent: int):
     return link
 
 
-def link_sets(percent: int):
-    """Links sets with the given similarity or more; exact."""
-    def link(ids: np.ndarray, payloads: list[bytes]) -> np.ndarray:
-        sets = [np.frombuffer(p, np.uint64) for p in payloads]
-        tree = CountTree(np.array([counts(s) for s in sets]), percent)
-
-        def similar(i: int, j: int) -> bool:
-            small, large = sorted((sets[i], sets[j]), key=len)
-            at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-            common = int((large[at] == small).sum())
-            return 100 * common >= percent * (len(small) + len(large) - common)
-
-        return least_linked(ids, lambda i, apart: np.array([j for j in tree.search(i, apart) if similar(i, j)], np.int64))
-    return link
-
-
 def _points(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,7 +143,8 @@ def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     clusters = clusters.union(clusters.select("component", "component").distinct()).select(
         F.col("component").alias("key"), F.col("node").alias("id"))
     links = connected_components(group_links(stored(clusters.join(points.select("id", F.col("n").alias("weight")), "id"), "clusters"),
-                                             with_shingles(docs, id_col, text_col, words), link_sets(percent)))
+                                             with_shingles(docs, id_col, text_col, words), link_sets(
+                                                 percent, lambda sets: CountTree(np.array([counts(s) for s in sets]), percent).search)))
     named = points.select("h1", "h2", "id").join(links.withColumnRenamed("node", "id"), "id", "left").select(
         "h1", "h2", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id"))

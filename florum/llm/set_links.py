@@ -38,8 +38,36 @@ def least_linked(ids: np.ndarray, partners: Callable[[int, np.ndarray], np.ndarr
     return least[component]
 
 
+def link_sets(percent: int, candidates: Callable[[list[np.ndarray]], Callable[[int, np.ndarray], np.ndarray]] | None = None) -> Link:
+    """Links sets with the given similarity or more; exact.
+
+    ``candidates`` makes a search that rules out members before their sets are compared.
+    """
+    def link(ids: np.ndarray, payloads: list[bytes]) -> np.ndarray:
+        sets = [np.frombuffer(p, np.uint64) for p in payloads]
+        sizes = np.array([len(s) for s in sets])
+        search = candidates(sets) if candidates else None
+        rows = np.repeat(np.arange(len(ids)), sizes)
+        values, columns = np.unique(np.concatenate(sets), return_inverse=True)
+        order = np.argsort(columns, kind="stable")  # inverted lists of all values
+        bounds = np.searchsorted(columns[order], np.arange(len(values) + 1))
+        rows, columns = rows[order], np.split(columns, np.cumsum(sizes)[:-1])
+
+        def partners(i: int, apart: np.ndarray) -> np.ndarray:
+            if search and not len(search(i, apart)):
+                return np.empty(0, np.int64)
+            starts, lengths = bounds[columns[i]], np.diff(bounds)[columns[i]]
+            at = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+            common = np.bincount(rows[at], minlength=len(ids))
+            return np.flatnonzero(apart & (100 * common >= percent * (sizes + sizes[i] - common)))
+
+        return least_linked(ids, partners)
+    return link
+
+
 def meeting_keys(postings: DataFrame) -> DataFrame:
     """``postings`` (key, id) of keys with two members or more; of keys with the same members one is enough."""
+    postings = postings.repartition("key")  # shuffled once, for the aggregate and for the join
     groups = postings.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("a"),
                                          F.bit_xor(F.xxhash64("id", F.lit(1))).alias("b")).filter("n > 1")
     return postings.join(groups.groupBy("a", "b", "n").agg(F.min("key").alias("key")).select("key"), "key")
@@ -68,7 +96,9 @@ def _links(rows: DataFrame, link: Link) -> DataFrame:
         if ids:
             yield done()
 
-    tasks = rows.select(*TASK, "id", "payload").repartition(*TASK).sortWithinPartitions(*TASK, "id")
+    # A fixed number of tasks, since their time doesn't follow from their bytes.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = rows.select(*TASK, "id", "payload").repartition(parts, *TASK).sortWithinPartitions(*TASK, "id")
     return tasks.mapInPandas(run, "key bigint, id bigint, least bigint")
 
 
@@ -113,7 +143,7 @@ def with_shingles(docs: DataFrame, id_col: str, text_col: str, words: int) -> Ca
                     yield part.drop(columns="text").assign(
                         payload=[s.tobytes() for s in shingle_sets(part["text"].tolist(), words)])
 
-        kept = rows.select("key", "id", "to")
+        kept = stored(rows.select("key", "id", "to"), "compared")  # of known size: if small, texts aren't shuffled
         texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
         return kept.join(texts, "id").select(*kept.columns, "text").mapInPandas(
             run, kept.withColumn("payload", F.lit(b"")).schema)
