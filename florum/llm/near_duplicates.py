@@ -4,7 +4,7 @@
    smallest hashes.  Documents with equal sets are one class from here on.
 2. Inverted lists of the retained values generate overlaps.  Linked sets share most of their
    sketches, so each class needs to be listed under its rarest values only.  Values that very many
-   classes retain are listed in pairs, since linked sets have two in common.
+   classes retain are listed in pairs of neighbours, of which linked sets have some in common.
 3. Within a list, the sketch of each union estimates the similarity and rules out most pairs.
 4. What is left forms small clusters, which are compared on full sets.  Classes already connected are
    not compared again, so a group of near copies takes about one comparison for each member.
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from florum.llm.components import connected_components
-from florum.llm.set_links import group_links, least_linked, meeting_keys, with_shingles
+from florum.llm.set_links import group_links, least_linked, link_sets, meeting_keys, with_shingles
 from florum.llm.shingles import mix, shingle_sets
 from florum.llm.storage import stored
 from florum.sources.tables import read_table
@@ -54,6 +54,17 @@ def listed_values(percent: int, size: int = SKETCH) -> int:
     return 1
 
 
+def neighbouring_values(percent: int, size: int = SKETCH) -> int:
+    """From how many of the smallest retained values pairs of neighbours are needed; 0 if no number is enough.
+
+    The odds that linked sets have no two neighbours in common fall by the factor below with each value.
+    """
+    share = percent / 100
+    factor = (1 - share + math.sqrt((1 - share) ** 2 + 4 * share * (1 - share))) / 2
+    needed = math.ceil(math.log(1e-8) / math.log(factor)) + 1 if 0 < factor < 1 else 2
+    return needed if needed <= size else 0
+
+
 def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,27 +81,30 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFr
 
 
 def _lists(classes: DataFrame, percent: int) -> DataFrame:
-    """Inverted lists (key, id): classes under their rarest retained values, or under pairs of common ones."""
-    postings = classes.select("id", "n", F.explode("sketch").alias("value"))
+    """Inverted lists (key, id): classes under their rarest retained values.
+
+    Where these are common, two neighbouring values make a key."""
+    postings = classes.select("id", "n", F.posexplode("sketch").alias("place", "value"))
     shared = postings.groupBy("value").agg(F.count("*").alias("df")).filter("df > 1")
     listed, small = listed_values(percent), math.floor(SKETCH * percent / 100)
     # Sets smaller than `small` and all that could be linked to them are retained whole, so
     # the number of values that may be missing is exact there.
     most = F.when(F.col("n") <= small, F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).otherwise(listed)
     kept = F.least("n", F.lit(SKETCH))
-    found = F.sort_array(F.collect_list(F.struct("df", "value")))
-    # One value more than needed for a common one, so that linked sets have two in common.
-    rare = (postings.join(shared, "value").groupBy("id", "n").agg(found.alias("found"))
-            .withColumn("take", (most + 1 - (kept - F.size("found"))).cast("int")).filter("take > 0")
-            .select("id", "n", F.slice("found", 1, F.col("take")).alias("found")))
-    # Linked sets may have a single value in common only if both are this small.
-    alone = F.col("n") * percent <= 100
-    single = F.transform(F.filter("found", lambda v: alone | (v["df"] <= COMMON)), lambda v: v["value"])
-    common = F.transform(F.filter("found", lambda v: v["df"] > COMMON), lambda v: v["value"])
-    pairs = F.flatten(F.transform("common", lambda v, i: F.transform(
-        F.slice("common", i + 2, F.size("common")), lambda w: F.xxhash64(v, w))))
-    lists = rare.select("id", single.alias("single"), common.alias("common"))
-    return lists.select("id", F.explode(F.concat("single", pairs)).alias("key"))
+    found = F.sort_array(F.collect_list(F.struct("df", "value", "place")))
+    known = postings.join(shared, "value").groupBy("id", "n").agg(found.alias("found")).withColumn(
+        "take", (most - (kept - F.size("found"))).cast("int")).filter("take > 0")
+    rare = F.slice("found", 1, F.col("take"))
+    neighbours = neighbouring_values(percent)
+    if not neighbours:
+        return known.select("id", F.explode(rare["value"]).alias("key"))
+    single = F.filter(rare, lambda v: v["df"] <= COMMON)["value"]
+    common = F.array_sort(F.transform(F.filter("found", lambda v: (v["df"] > COMMON) & (v["place"] < neighbours)),
+                                      lambda v: F.struct(v["place"], v["value"])))
+    following = F.transform("common", lambda v, i: F.when(
+        F.get("common", i + 1)["place"] == v["place"] + 1, F.xxhash64(v["value"], F.get("common", i + 1)["value"])))
+    return known.select("id", single.alias("single"), common.alias("common")).select(
+        "id", F.explode(F.concat("single", F.array_compact(following))).alias("key"))
 
 
 def link_sketches(percent: int):
@@ -119,27 +133,6 @@ def link_sketches(percent: int):
     return link
 
 
-def link_sets(percent: int):
-    """Links sets with the given similarity or more; exact."""
-    def link(ids: np.ndarray, payloads: list[bytes]) -> np.ndarray:
-        sets = [np.frombuffer(p, np.uint64) for p in payloads]
-        sizes = np.array([len(s) for s in sets])
-        rows = np.repeat(np.arange(len(ids)), sizes)
-        values, columns = np.unique(np.concatenate(sets), return_inverse=True)
-        order = np.argsort(columns, kind="stable")  # inverted lists of all values
-        bounds = np.searchsorted(columns[order], np.arange(len(values) + 1))
-        rows, columns = rows[order], np.split(columns, np.cumsum(sizes)[:-1])
-
-        def partners(i: int, apart: np.ndarray) -> np.ndarray:
-            starts, lengths = bounds[columns[i]], np.diff(bounds)[columns[i]]
-            at = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-            common = np.bincount(rows[at], minlength=len(ids))
-            return np.flatnonzero(apart & (100 * common >= percent * (sizes + sizes[i] - common)))
-
-        return least_linked(ids, partners)
-    return link
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     percent: int = 80) -> DataFrame:
     """Per row of ``docs``: its id, ``n_shingles``, ``component_id`` and ``kept``.
