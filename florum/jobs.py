@@ -20,8 +20,8 @@ from florum.operators.specimens import FEATURES, labelled_rows, validate_specime
 from florum.plans import deploy, experiments, single, sweeps, tuned
 from florum.plans.grids import MODELS, REPORTED, candidates
 from florum.plans.prepare import LabelledData, featurize, prepare_labelled, prepare_rows
-from florum.session import next_version, work_path
-from florum.sources.tables import read_csv, read_results, read_table, write_csv, write_parquet
+from florum.session import mark_complete, next_version, work_path
+from florum.sources.tables import has_line_breaks, read_csv, read_results, read_table, write_csv, write_parquet
 from florum.sources.uploads import classify_lines, distinct_lines, read_parsed_uploads, write_parsed_uploads
 
 
@@ -113,7 +113,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Specimens written as a headed CSV folder and read back with their fixed schema."""
     specimens = read_table(spark, data_dir, "specimens")
     path = write_csv(specimens, work_path(spark, "specimens_csv"))
-    return read_csv(spark, path, schema=specimens.schema)
+    return read_csv(spark, path, schema=specimens.schema, line_breaks=has_line_breaks(specimens))
 
 
 def preview_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,6 +309,7 @@ def run_all_tuned(spark: SparkSession, data_dir: str, out_root: str | None = Non
         jobs = tuned.run_many(MODELS, specimens, taxa, out_root, data)
     for job in jobs:
         job.write_reports(f"{out_root}/{job.model}_reports", FEATURES)
+    mark_complete(spark, out_root)
     return jobs
 
 
@@ -433,7 +434,10 @@ def retrain_with_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     new = uploads.filter("reason is null").select(*columns, F.lit(True).alias("is_new"))
     rows = _labelled(spark, data_dir).select(*columns, F.lit(False).alias("is_new")).unionByName(new)
     with prepare_rows(rows, FEATURES, "specimen_id") as data:
-        return experiments.retrain(data, "is_new", next_version(spark, "retrained_model", data_dir))
+        model_path = next_version(spark, "retrained_model", data_dir)
+        report = experiments.retrain(data, "is_new", model_path)
+    mark_complete(spark, model_path)
+    return report
 
 
 def sample_drift(spark: SparkSession, data_dir: str) -> DataFrame:

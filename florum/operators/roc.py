@@ -87,14 +87,15 @@ def descending_running_sums(points: DataFrame, keys: list[str], order: str,
                           + [T.StructField(f"cum_{v}", T.LongType()) for v in values])
     local = ranged.mapInPandas(_local_running_sums(keys, values), schema).checkpoint(eager=True)
     part_totals = local.groupBy("pid", *keys).agg(
-        *[F.max(f"cum_{v}").alias(f"part_{v}") for v in values])
+        *[F.max(f"cum_{v}").alias(f"part_{v}") for v in values]).checkpoint(eager=True)
     before = Window.partitionBy(*keys).orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_totals.select(
         "pid", *keys,
         *[F.coalesce(F.sum(f"part_{v}").over(before), F.lit(0)).alias(f"off_{v}") for v in values])
     totals = part_totals.groupBy(*keys).agg(
         *[F.sum(f"part_{v}").alias(f"total_{v}") for v in values])
-    rows = (local.join(offsets, ["pid", *keys])
+    # A row per partition and key that meet: small enough to be sent to the rows in all but extreme cases.
+    rows = (join_lookup(local, offsets, ["pid", *keys], how="inner")
             .select(*points.columns,
                     *[(F.col(f"cum_{v}") + F.col(f"off_{v}")).alias(f"cum_{v}") for v in values]))
     return rows, totals
@@ -108,7 +109,7 @@ def roc_curve(saved: DataFrame, dataset_type: str = "TEST") -> DataFrame:
     rows, totals = descending_running_sums(score_points(saved, dataset_type), KEYS, "score",
                                            ["pos", "neg"])
     usable = totals.filter((F.col("total_pos") > 0) & (F.col("total_neg") > 0))
-    return (rows.join(usable, KEYS)
+    return (join_lookup(rows, usable, KEYS, how="inner")
             .select("run_id", "class_index", F.col("score").alias("threshold"),
                     (F.col("cum_neg") / F.col("total_neg")).alias("fpr"),
                     (F.col("cum_pos") / F.col("total_pos")).alias("tpr")))

@@ -84,6 +84,12 @@ def next_version(spark: SparkSession, name: str, data_dir: str) -> str:
     return f"{job_path(spark, name, data_dir)}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Mark an output of several parts, such as a saved model, as complete once all of it is written."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker, True).close()
+
+
 def latest_version(spark: SparkSession, name: str, data_dir: str) -> str | None:
     """The newest complete output of a job, or None before its first complete run."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(job_path(spark, name, data_dir))

@@ -44,7 +44,6 @@ def table_files(data_dir: str, name: str) -> str:
 CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -53,19 +52,27 @@ CSV_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-             header: bool = True) -> DataFrame:
+             header: bool = True, line_breaks: bool = True) -> DataFrame:
     """Read a headed CSV file or folder.
 
+    Fields may hold line breaks.  A file then takes one task, since its rows can only be told apart
+    from the start; with ``line_breaks=False`` a large file is split and read by many tasks.
     A field that does not fit its type stops the read with an error; it never becomes null.
     With a schema the file is parsed in one pass and types are fixed; without one
     Spark infers types, which costs an extra pass over the data.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("header", header).option("mode", "FAILFAST")
+    reader = spark.read.options(**CSV_OPTIONS).option("header", header).option("mode", "FAILFAST").option("multiLine", line_breaks)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
 
 
+def has_line_breaks(df: DataFrame) -> bool:
+    """Whether any text in ``df`` holds a line break; stops at the first one found."""
+    texts = [F.col(f"`{f.name}`") for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return bool(texts) and not df.filter(F.greatest(*(F.coalesce(t.rlike("[\\r\\n]"), F.lit(False)) for t in texts), F.lit(False))).isEmpty()
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as a headed CSV folder, replacing earlier output there."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", True).csv(path)

@@ -63,13 +63,19 @@ def start_upload_parsing(spark: SparkSession, source: str, out_dir: str, checkpo
     return writer.start()
 
 
+def _written(spark: SparkSession, out_dir: str) -> DataFrame:
+    # With its schema given, a folder to which no row was written yet can be read as well.
+    lines = classify_lines(spark.createDataFrame([], UPLOAD_SCHEMA), keep_skipped=False)
+    return spark.read.schema(lines.select(*PARSED_COLUMNS, "line", "reason", "outcome").schema).parquet(out_dir)
+
+
 def read_parsed(spark: SparkSession, out_dir: str) -> DataFrame:
     """Parsed rows written so far by the stream."""
-    return (spark.read.parquet(out_dir).filter(F.col("outcome") == PARSED)
+    return (_written(spark, out_dir).filter(F.col("outcome") == PARSED)
             .select(*PARSED_COLUMNS))
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Quarantined lines written so far by the stream, with their reason."""
-    return (spark.read.parquet(out_dir).filter(F.col("outcome") == QUARANTINED)
+    return (_written(spark, out_dir).filter(F.col("outcome") == QUARANTINED)
             .select(*QUARANTINE_COLUMNS))
