@@ -5,8 +5,9 @@ blocks of text at their path.  Over all pages of a host, each token has an occur
 often it appears on every page.  Tokens with equal vectors form an equivalence class.  A class
 belongs to the template if most pages of the host have it, or if it ties text to an element that
 only one kind of page has.  Elements nest, and so do their classes; what they leave open are the
-slots.  Slots inside the article are extracted, or, where a page has none, all slots that are not
-menus, footers or other boilerplate.  Text of the template itself is left out.
+slots.  Everything inside the article is extracted, except for boilerplate such as forms, notices and
+comments, which their tags and names tell.  Where a page has no article, all slots that are not
+menus, footers or other boilerplate are; text of the template itself is left out there.
 
 A vector is only ever held as a hash of its pages per host, token and count, so a host of any size
 is counted like any other, without its pages meeting in one task.
@@ -14,7 +15,8 @@ is counted like any other, without its pages meeting in one task.
 Defined cases: null or empty html gives an empty text.  Pages without tags and further copies of a
 page don't count towards the template.  Hosts of one or two pages have no template text; pages
 without a url share the host "".  A page that holds nothing but template text keeps it.  Tags cut
-off at the end of a page are closed there.  Repeated rows are extracted each; other columns are
+off at the end of a page are closed there.  A form is kept if the article, or all text of the page, is
+inside it.  Repeated rows are extracted each; other columns are
 passed through.
 """
 
@@ -38,21 +40,28 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*>|<(?P<close>/?)(?P<name>[a-z][a-z0-9-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)", re.S | re.I)
 NAMED = re.compile(r"(?<![\w-])(?:class|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
+IDS = re.compile(r"(?<![\w-])id\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 INLINE = frozenset("a abbr b bdi bdo br cite code del dfn em font i img ins kbd mark q s samp small span strong sub sup "
                    "time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
 BOILERPLATE = frozenset("nav footer aside button select dialog head menu".split())
-# Whole values of class or role that name boilerplate.
+# Elements whose id may name boilerplate; a heading's id names the section below it.
+CONTAINERS = frozenset("div section ul ol dl table".split())
+# Words that name boilerplate as the value of a class, role or id.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comments complementary consent contentinfo cookies disqus footer "
     "menubar nav navbar navigation newsletter popup promo related share sharing sidebar social sponsored subscribe".split())
+# In compound names such as comment-list or cookie-notice, each part is one of those or of these.
+NAME_PARTS = frozenset("comment cookie gdpr menu notice privacy reply signup".split())
+LAYOUT_PARTS = frozenset(
+    "area bar block bottom box buttons container content form group inner item left links list main outer page panel posts right "
+    "section site text thread top widget wrap wrapper".split())
 
-PAGE, ELEMENT, ARTICLE_ELEMENT, TEXT, ARTICLE_TEXT = range(5)  # kinds of tokens
+PAGE, ELEMENT, ARTICLE_ELEMENT, TEXT = range(4)  # kinds of tokens
 SUPPORT = 0.8             # share of a host's pages that makes a class part of the template
 LEAST_PAGES = 3           # pages that must share a text
-LEAST_PAGES_ARTICLE = 20  # the same inside articles, where near copies of a page share theirs
-KIND_SHARE = 0.1          # least share of a host's pages that are a kind of page of their own
+KIND_PAGES, KIND_SHARE = 20, 0.1  # least number and share of a host's pages that are a kind of their own
 
 
 class Block(NamedTuple):
@@ -62,6 +71,17 @@ class Block(NamedTuple):
     token: int
     articles: tuple[int, ...]
     boilerplate: bool
+    form: bool
+
+
+def names_boilerplate(names: str) -> bool:
+    """Whether one of the names (values of class, role or id) stands for boilerplate."""
+    for name in names.split():
+        parts = [part for part in re.split("[-_]+", name) if part and not part.isdigit()]
+        telling = [part for part in parts if part in BOILERPLATE_NAMES or part in NAME_PARTS]
+        if name in BOILERPLATE_NAMES or "-" in name.replace("_", "-") and telling and LAYOUT_PARTS.issuperset(set(parts) - set(telling)):
+            return True
+    return False
 
 
 def hashed(token: str) -> int:
@@ -73,15 +93,16 @@ def parse(page: str) -> tuple[list[tuple[int, int]], list[Block]]:
     elements: list[tuple[int, int]] = []
     blocks: list[Block] = []
     parts: list[str] = []
-    stack: list[tuple[str, str, tuple[int, ...], bool]] = [("", "", (), False)]  # name, path, articles, boilerplate
+    # Of each open element: name, path, articles around it, whether it is boilerplate, and whether a form's.
+    stack: list[tuple[str, str, tuple[int, ...], bool, bool]] = [("", "", (), False, False)]
     hidden = at = 0  # hidden: size of the stack at an inline element that is boilerplate
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            _, path, articles, boilerplate = stack[-1]
-            blocks.append(Block(text, hashed(f"{path}\n{text}"), articles, boilerplate))
+            _, path, articles, boilerplate, form = stack[-1]
+            blocks.append(Block(text, hashed(f"{path}\n{text}"), articles, boilerplate, form))
 
     for m in TOKEN.finditer(page):
         if m.start() > at and not hidden:
@@ -104,10 +125,11 @@ def parse(page: str) -> tuple[list[tuple[int, int]], list[Block]]:
                     k -= 1
                 if stack[k][0] == name:
                     del stack[k:]
-            parent, path, articles, boilerplate = stack[-1]
+            parent, path, articles, boilerplate, form = stack[-1]
             names = " ".join(map("".join, NAMED.findall(m["rest"]))).lower() if "=" in m["rest"] else ""
+            ids = " ".join(map("".join, IDS.findall(m["rest"]))).lower() if name in CONTAINERS and "=" in m["rest"] else ""
             named = (name in BOILERPLATE or name == "header" and parent in ("", "html", "body")
-                     or name not in ("html", "body") and not BOILERPLATE_NAMES.isdisjoint(names.split()))
+                     or name not in ("html", "body") and names_boilerplate(f"{names} {ids}"))
             if name in INLINE:
                 if named and not hidden:
                     hidden = len(stack) + 1
@@ -117,9 +139,10 @@ def parse(page: str) -> tuple[list[tuple[int, int]], list[Block]]:
                 boilerplate = boilerplate or named
                 main = name in ARTICLE and not boilerplate
                 elements.append((ARTICLE_ELEMENT if main else ELEMENT, token))
+                form = not main and (form or name == "form")
                 if main:
                     articles = (*articles, token)
-            stack.append((name, path, articles, boilerplate))
+            stack.append((name, path, articles, boilerplate, form))
         if len(stack) < hidden:
             hidden = 0
     if not hidden:
@@ -133,7 +156,8 @@ def extract(page: str, template: set[int]) -> str:
     elements, blocks = parse(page)
     inner = any(kind == ARTICLE_ELEMENT and token in template for kind, token in elements)
     found = [b for b in blocks if not b.boilerplate and (not inner or not template.isdisjoint(b.articles))]
-    return "\n\n".join(b.text for b in [b for b in found if b.token not in template] or found)
+    found = [b for b in found if not b.form] or found
+    return "\n\n".join(b.text for b in [b for b in found if b.articles or b.token not in template] or found)
 
 
 def host(url: Column) -> Column:
@@ -149,7 +173,7 @@ def templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
                 elements, blocks = parse(page or "")
                 if elements:
                     seen = Counter(elements)
-                    seen.update((ARTICLE_TEXT if b.articles else TEXT, b.token) for b in blocks if not b.boilerplate)
+                    seen.update((TEXT, b.token) for b in blocks if not b.boilerplate and not b.articles)
                     rows.append((where, hashed("\n".join(b.text for b in blocks)), [
                         {"kind": kind, "token": token, "n": n} for (kind, token), n in [((PAGE, 0), 1), *seen.items()]]))
             yield pd.DataFrame(rows, columns=["host", "page", "tokens"])
@@ -168,15 +192,13 @@ def templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
         "2 * once > on").select("host", "token")
 
     total = vectors.filter(F.col("kind") == PAGE).select("host", F.col("pages").alias("total"))
-    is_text = F.col("kind").isin(TEXT, ARTICLE_TEXT)
+    is_text = F.col("kind") == TEXT
     classes = vectors.filter(is_text | (F.col("kind") == ELEMENT)).groupBy("host", "vector", "pages").agg(
         F.max((F.col("kind") == ELEMENT) & (F.col("n") == 1)).alias("tied"),
-        F.collect_list(F.when(is_text, F.struct("kind", "token"))).alias("texts")).filter(F.size("texts") > 0)
+        F.collect_list(F.when(is_text, F.col("token"))).alias("texts")).filter(F.size("texts") > 0)
     shared = F.col("pages") >= SUPPORT * F.col("total")
-    own_kind = F.col("tied") & (F.col("pages") >= F.greatest(F.lit(LEAST_PAGES_ARTICLE), KIND_SHARE * F.col("total")))
-    texts = classes.join(total, "host").filter(shared | own_kind).select(
-        "host", "pages", shared.alias("shared"), F.inline("texts")).filter(
-        (F.col("kind") == TEXT) | (F.col("shared") & (F.col("pages") >= LEAST_PAGES_ARTICLE))).select("host", "token")
+    own_kind = F.col("tied") & (F.col("pages") >= F.greatest(F.lit(KIND_PAGES), KIND_SHARE * F.col("total")))
+    texts = classes.join(total, "host").filter(shared | own_kind).select("host", F.explode("texts").alias("token"))
     return articles.union(texts).groupBy("host").agg(F.collect_list("token").alias("template"))
 
 
