@@ -6,8 +6,8 @@ benchmark can have any size.  Each pair of a document and an item that share a s
 tiled: the longest match of unmarked words is marked in both, again and again, with runs found
 through their rolling hashes.  An item leaks if the tiles cover at least half of its words.
 
-Defined cases: null and empty texts, and items of fewer than five words, hold no seed and never
-match.  Documents with equal texts are tiled once and all reported.  Items with equal texts are
+Defined cases: null and empty texts hold no seed and never match.  Items of fewer than five words
+match as a whole.  Documents with equal texts are tiled once and all reported.  Items with equal texts are
 reported under their smallest id.  An empty table on either side gives no leak.
 """
 
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from florum.llm.shingles import shingles, word_hashes
@@ -36,15 +36,18 @@ def text_key(text_col: str) -> Column:
     return F.xxhash64(F.coalesce(text_col, F.lit("")))
 
 
-def _seeded(texts: DataFrame, allowed: np.ndarray | None) -> DataFrame:
-    """``key``, ``words`` (hashes) and ``seeds`` of texts that hold an allowed seed."""
+def _seeded(texts: DataFrame, allowed: np.ndarray | None, short: list[int] = ()) -> DataFrame:
+    """``key``, ``words`` (hashes) and ``seeds`` of texts that hold an allowed seed.
+
+    Runs as long as the ``short`` items are seeds too; a text shorter than a seed is one as a whole.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), TEXTS_AT_ONCE):
                 part, rows = batch.iloc[i:i + TEXTS_AT_ONCE], []
                 for key, words in zip(part["key"], word_hashes(part["text"].tolist())):
-                    if len(words) >= SEED_WORDS:
-                        seeds = shingles(words, SEED_WORDS)
+                    if len(words):
+                        seeds = np.concatenate([shingles(words, n) for n in (SEED_WORDS, *short) if n == SEED_WORDS or n < len(words)])
                         if allowed is not None:
                             for shift in FILTER_SHIFTS:
                                 at = ((seeds >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
@@ -73,9 +76,10 @@ def tile(text: np.ndarray, item: np.ndarray, least: int = SEED_WORDS) -> list[tu
     """Greedy string tiling of two word sequences: tiles (start in text, start in item, length).
 
     The longest common run of unmarked words is marked first; of equally long ones
-    the first in the text; runs under ``least`` words don't count.
+    the first in the text; runs under ``least`` words don't count, unless they are all of the item.
     """
-    if min(len(text), len(item)) < least:
+    least = min(least, len(item))
+    if len(text) < least or not least:
         return []
     runs, own = shingles(text, least), shingles(item, least)
     order = np.argsort(own, kind="stable")
@@ -108,9 +112,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
     """``key`` (see :func:`text_key`), the item, ``coverage`` and ``n_tiles`` of every leak."""
     texts = benchmark.groupBy(text_key("text").alias("key")).agg(F.min(item_col).alias(item_col), F.first("text").alias("text"))
     items = stored(_seeded(texts.select("key", "text"), None), "benchmark-seeds")
-    hits = stored(_seeded(docs.select(text_key(text_col).alias("key"), F.col(text_col).alias("text")), _seed_filter(items)),
+    n_words = F.octet_length("words") / 8
+    short = [int(r[0]) for r in items.select(n_words.alias("n")).filter(F.col("n") < SEED_WORDS).distinct().collect()]
+    hits = stored(_seeded(docs.select(text_key(text_col).alias("key"), F.col(text_col).alias("text")), _seed_filter(items), short),
                   "seeded-documents")
-    own = items.select(F.col("key").alias("item"), F.explode("seeds").alias("seed"))
+    # Tiles that cover enough of an item hold at least a fifth as many of its seeds as words, so it needn't be
+    # sought by as many of its most frequent seeds, less one.  Items that repeat a seed are sought by all.
+    spare = F.when(F.size("seeds") == n_words - SEED_WORDS + 1, F.ceil(n_words * coverage / SEED_WORDS) - 1).otherwise(0)
+    seeds = items.select(F.col("key").alias("item"), spare.alias("spare"), F.explode("seeds").alias("seed"))
+    frequency = hits.select(F.explode("seeds").alias("seed")).groupBy("seed").agg(F.count("*").alias("texts"))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("texts"), "seed"))
+    own = seeds.join(frequency, "seed").withColumn("rank", rank).filter("rank > spare").select("item", "seed")
     pairs = hits.select("key", F.explode("seeds").alias("seed")).join(own, "seed").select("key", "item").distinct()
     both = (pairs.join(hits.select("key", "words").dropDuplicates(["key"]), "key")
             .join(items.select(F.col("key").alias("item"), F.col("words").alias("item_words")), "item"))

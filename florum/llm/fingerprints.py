@@ -1,13 +1,13 @@
-"""Document fingerprints that add up: a homomorphic hash of a text's clauses.
+"""Document fingerprints that add up: a homomorphic hash of a text's paragraphs.
 
-A text is cut into clauses (paragraphs, cut further at sentence marks and commas).  Each
-clause hashes to a wide vector and the fingerprint is the sum of these vectors modulo
-powers of two.  The order of clauses therefore does not matter, and a clause is inserted
+Each paragraph hashes to a wide vector and the fingerprint is the sum of these vectors modulo
+powers of two.  The order of paragraphs therefore does not matter, and a paragraph is inserted
 into or deleted from a fingerprint by adding or subtracting its own, without the text.
 
-The vector has two parts: full-width lanes, which tell different texts apart, and 120
-narrow lanes that count set hash bits, three packed into each 64-bit number.  The narrow
-lanes of two texts correlate as far as the texts share clauses, which gives a likeness.
+The vector has two parts: full-width lanes, hashed from whole paragraphs, which tell different
+texts apart, and 120 narrow lanes that count set bits in the hashes of the paragraphs' clauses
+(between sentence marks and commas), three packed into each 64-bit number.  The narrow lanes of
+two texts correlate as far as the texts share clauses, which gives a likeness.
 
 Defined cases: null equals the empty text; both hold no clause.  Two texts without a
 clause are alike (1.0); one without any is unlike every other (0.0).  Lanes wrap around at
@@ -44,15 +44,17 @@ def fingerprint(text: Column) -> Column:
     """The fingerprint of a text as ``array<bigint>`` of :data:`WIDTH` numbers."""
     clauses = F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), CLAUSE_END), lambda c: F.trim(c)), lambda c: c != "")
     hashes = [_hashed(clauses, seed) for seed in range(HASHES)]
+    paragraphs = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda p: F.trim(p) != "")
 
     def sums(a: Column) -> Column:
-        full = [_sum(a[f"h{k}"], lambda h: h.bitwiseAND(F.lit(MODULUS_MASK))) for k in range(EXACT)]
+        full = [_sum(a[f"p{k}"], lambda h: h.bitwiseAND(F.lit(MODULUS_MASK))) for k in range(EXACT)]
         lanes = [_sum(a[f"h{k}"], lambda h, s=s: F.shiftrightunsigned(h, s).bitwiseAND(F.lit(SPREAD)))
                  for k in range(HASHES) for s in range(SHIFTS)]
         return F.array(F.size(a["h0"]).cast("bigint"), *full, *lanes)
 
     # A one-element array holds the hashes, so that they are computed once for all sums.
-    held = F.array(F.struct(*(h.alias(f"h{k}") for k, h in enumerate(hashes))))
+    held = F.array(F.struct(*(h.alias(f"h{k}") for k, h in enumerate(hashes)),
+                            *(_hashed(paragraphs, HASHES + k).alias(f"p{k}") for k in range(EXACT))))
     return F.element_at(F.transform(held, sums), 1)
 
 

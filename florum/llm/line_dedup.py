@@ -75,12 +75,18 @@ def repeated_line_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def kept_lines(text: Column, dropped: Column) -> Column:
-    """The lines of ``text`` that the bitmap keeps; all of them where it is null."""
-    last = F.array_max(F.map_keys(dropped))
-    words = F.transform(F.sequence(F.lit(0), last), lambda w: F.coalesce(F.try_element_at(dropped, w), F.lit(0)))
-    return F.when(dropped.isNull(), _lines(text)).otherwise(
-        F.filter(_lines(text), lambda line, i: F.coalesce(
-            F.getbit(F.get(words, F.floor(i / 64).cast("int")), i % 64), F.lit(0)) == 0))
+    """The lines of ``text`` that the bitmap keeps; all of them where it is null.
+
+    The bitmap is laid out once beside the lines, so the work grows with the text, not with its square.
+    """
+    words = F.array_sort(F.map_entries(dropped))
+    before = F.concat(F.array(F.struct(F.lit(-1).alias("key"), F.lit(0).cast("bigint").alias("value"))), words)
+    dense = F.flatten(F.zip_with(before, words, lambda b, w: F.when(w["key"].isNull(), F.array().cast("array<bigint>")).otherwise(
+        F.concat(F.array_repeat(F.lit(0).cast("bigint"), w["key"] - b["key"] - 1), F.array(w["value"])))))
+    bits = F.flatten(F.transform(dense, lambda w: F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit(w, i))))
+    marked = F.zip_with(_lines(text), bits, lambda line, bit: F.struct(line.alias("line"), bit.alias("bit")))
+    kept = F.filter(marked, lambda m: m["line"].isNotNull() & (F.coalesce(m["bit"], F.lit(0)) == 0))
+    return F.when(dropped.isNull(), _lines(text)).otherwise(F.transform(kept, lambda m: m["line"]))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -121,7 +121,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, id_col: str = "doc_id
     ``ids`` holds little-endian unsigned 32-bit integers.  ``sequence_id`` is unique in the
     result; offsets within a sequence have no gaps.
     """
-    schema = T.StructType([docs.schema[id_col], *PIECES.fields])
+    # Ids travel as text, since pandas would turn integers next to a null into floats.
+    schema = T.StructType([T.StructField(id_col, T.StringType()), *PIECES.fields])
 
     def pack_block(block: list[tuple], number: int) -> tuple[pd.DataFrame, int]:
         rest = [p for p in block if len(p[2]) < 4 * window]
@@ -142,8 +143,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, id_col: str = "doc_id
         number = TaskContext.get().partitionId() << 40
         block, held = [], 0
         for batch in batches:
-            for key, ids in zip(batch[id_col].astype(object).where(batch[id_col].notna(), None),
-                                encoder.encode(batch[text_col], end_id)):
+            for key, ids in zip(batch[id_col], encoder.encode(batch[text_col], end_id)):
                 document = key, len(ids) // 4
                 block += [(document, i // 4, ids[i:i + 4 * window]) for i in range(0, len(ids), 4 * window)]
                 held += document[1]
@@ -154,7 +154,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, id_col: str = "doc_id
         if block:
             yield pack_block(block, number)[0]
 
-    return docs.select(id_col, text_col).mapInPandas(run, schema)
+    pieces = docs.select(F.col(id_col).cast("string"), text_col).mapInPandas(run, schema)
+    return pieces.withColumn(id_col, F.col(id_col).cast(docs.schema[id_col].dataType))
 
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:

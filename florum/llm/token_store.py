@@ -180,7 +180,8 @@ def look_up(store: TokenStore, keys: DataFrame, key_col: str = "doc_id") -> Data
 
     ``start`` counts the ids of all documents before.  Keys that are not in the store are left out.
     """
-    schema = keys.select(key_col).withColumns({c: F.lit(0).cast("bigint") for c in PLACE}).schema
+    # Keys travel as text, since pandas would turn integers next to a null into floats.
+    schema = keys.select(F.col(key_col).cast("string")).withColumns({c: F.lit(0).cast("bigint") for c in PLACE}).schema
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, perfect, index = None, None, None
@@ -200,14 +201,16 @@ def look_up(store: TokenStore, keys: DataFrame, key_col: str = "doc_id") -> Data
                 yield pd.DataFrame({key_col: rows["key"].to_numpy()[found],
                                     **{c: index[c][slots[found]] for c in PLACE}})
 
-    hashed = keys.select(F.col(key_col).alias("key"), *_hashes(F.col(key_col), store.buckets))
+    hashed = keys.select(F.col(key_col).cast("string").alias("key"), *_hashes(F.col(key_col), store.buckets))
     return (hashed.repartition("bucket", F.pmod("a", F.lit(64))).sortWithinPartitions("bucket")
-            .mapInPandas(find, schema))
+            .mapInPandas(find, schema).withColumn(key_col, F.col(key_col).cast(keys.schema[key_col].dataType)))
 
 
 def read_ids(store: TokenStore, places: DataFrame) -> DataFrame:
     """``places`` (rows from :func:`look_up`) with ``ids``: little-endian unsigned 32-bit integers."""
-    schema = places.withColumn("ids", F.lit(b"")).schema
+    others = [c for c in places.columns if c not in PLACE]
+    texts = places.withColumns({c: F.col(c).cast("string") for c in others})
+    schema = texts.withColumn("ids", F.lit(b"")).schema
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         width = np.dtype(store.dtype).itemsize
@@ -223,8 +226,8 @@ def read_ids(store: TokenStore, places: DataFrame) -> DataFrame:
                         yield some.assign(ids=ids)
 
     # Ranges of one shard are read in order, by several tasks where the shard is large.
-    return (places.repartition("shard", F.expr("at div 16000000")).sortWithinPartitions("shard", "at")
-            .mapInPandas(read, schema))
+    return (texts.repartition("shard", F.expr("at div 16000000")).sortWithinPartitions("shard", "at")
+            .mapInPandas(read, schema).withColumns({c: F.col(c).cast(places.schema[c].dataType) for c in others}))
 
 
 def token_store_report(spark: SparkSession, data_dir: str) -> DataFrame:
