@@ -16,15 +16,23 @@ from florum.llm.tokens import tokenizer_file
 from florum.sources.tables import read_table
 
 
+def _set_aside(docs: DataFrame, names: tuple[str, ...]) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with its own columns of the given names renamed, and how to name them back."""
+    renamed = {f"_own_{name}": name for name in names if name in docs.columns}
+    return docs.withColumnsRenamed({name: own for own, name in renamed.items()}), renamed
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a toxicity score under 0.5."""
-    scored = toxicity.score_toxicity(docs, toxicity.toxicity_model(spark, data_dir))
-    return scored.filter("score < 0.5").select(docs.columns)
+    rows, own = _set_aside(docs, ("score",))
+    scored = toxicity.score_toxicity(rows, toxicity.toxicity_model(spark, data_dir))
+    return scored.filter("score < 0.5").drop("score").withColumnsRenamed(own).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without lines that three or more of them share; ``n_chars`` follows the text."""
-    cleaned = line_dedup.drop_repeated_lines(docs)
+    rows, own = _set_aside(docs, ("n_lines", "n_dropped"))
+    cleaned = line_dedup.drop_repeated_lines(rows).drop("n_lines", "n_dropped").withColumnsRenamed(own)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)
