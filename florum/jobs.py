@@ -13,11 +13,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from florum.operators import agreement, drift, metrics, predictions, profile, quality, roc, split
+from florum.operators import agreement, drift, intervals, metrics, predictions, profile, quality, roc, split
 from florum.operators.labels import label_index as label_index_table
 from florum.operators.scaling import MINMAX, STANDARD, scaled_columns
 from florum.operators.specimens import FEATURES, labelled_rows, validate_specimens
-from florum.plans import deploy, experiments, single, sweeps, tuned
+from florum.plans import deploy, experiments, importance, single, sweeps, tuned
+from florum.plans import prediction_sets as sets
 from florum.plans.grids import MODELS, REPORTED, candidates
 from florum.plans.prepare import LabelledData, featurize, prepare_labelled, prepare_rows
 from florum.session import mark_complete, next_version, work_path
@@ -79,6 +80,11 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement.model_agreement(_saved(spark, data_dir))
 
 
+def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TEST accuracy and weighted F1 of every saved run with 95 % confidence intervals."""
+    return intervals.metric_intervals(_saved(spark, data_dir))
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-vs-rest ROC points per run and class on TEST rows."""
     return roc.roc_curve(_saved(spark, data_dir))
@@ -395,6 +401,14 @@ def decision_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def prediction_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per field sample the species it may be, holding the true one in 95 % of cases."""
+    with _prepared(spark, data_dir) as data:
+        found = sets.prediction_sets(data, read_table(spark, data_dir, "field_samples"))
+        path = write_parquet(found, next_version(spark, "prediction_sets", data_dir))
+    return spark.read.parquet(path)
+
+
 # --- experiments on the training data ---------------------------------------------
 
 def clean_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -409,6 +423,12 @@ def scaling_leak(spark: SparkSession, data_dir: str) -> DataFrame:
         return experiments.scaling_leak(data, work_path(spark, "scaling_leak"))
 
 
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much TEST accuracy each of the five classifiers loses when one measurement is shuffled."""
+    with _prepared(spark, data_dir) as data:
+        return importance.permutation_importance(data)
+
+
 def doubtful_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled row with the probability that a model not fitted on it gives its own class."""
     with _prepared(spark, data_dir) as data:

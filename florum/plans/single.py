@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +49,19 @@ def fit_and_score(model: str, data: LabelledData, estimator=None) -> DataFrame:
             .select(*SCORED_COLUMNS, "prediction", "probability"))
 
 
+def fixed_scorer(model: str, data: LabelledData) -> Callable[[DataFrame], DataFrame]:
+    """Fit on all TRAIN rows; the function returned adds ``prediction`` to any rows with the measurements."""
+    if model == "naive_bayes":
+        prepared, scaling = featurize(data, MINMAX)
+        x = clipped_features(data.features)
+        stats = nb.collect_fold_stats(train_rows(prepared).withColumn("_one", F.lit(0)), x, data.num_classes, fold_col="_one")[0]
+        fitted = nb.fit_from_stats(stats, 1.0)
+        return lambda rows: nb.predict(scaling.transform(rows), fitted, x)
+    prepared, scaling = featurize(data, SINGLE_SCALING[model])
+    learned = fixed_estimator(model, data).fit(train_rows(prepared))
+    return lambda rows: learned.transform(scaling.transform(rows))
+
+
 def fit_on_rows(model: str, data: LabelledData, fitting: DataFrame, scored: DataFrame) -> DataFrame:
     """``scored`` with predictions of a model that learns from ``fitting`` alone, scaling included."""
     if model == "naive_bayes":
