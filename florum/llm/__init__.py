@@ -12,6 +12,9 @@ Each module holds one operator and the job that applies it to a folder of tables
 - ``line_dedup``        repeated lines, returned as bitmaps
 - ``token_counts``      word-piece counts by a longest-match automaton
 - ``decontamination``   benchmark passages found by greedy string tiling
+- ``prefix_trie``       trie of conversation prefixes, built by recursive halving
+- ``merkle_manifest``   one digest for a dataset and a proof for each of its rows
+- ``ngram_join``        documents joined on overlapping n-grams by their count vectors
 """
 
 import sys
