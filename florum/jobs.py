@@ -13,11 +13,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from florum.operators import agreement, drift, intervals, metrics, predictions, profile, quality, roc, split
+from florum.operators import agreement, calibrate, drift, intervals, metrics, neighbours, predictions, profile, quality, roc, split
 from florum.operators.labels import label_index as label_index_table
 from florum.operators.scaling import MINMAX, STANDARD, scaled_columns
 from florum.operators.specimens import FEATURES, labelled_rows, validate_specimens
-from florum.plans import deploy, experiments, importance, single, sweeps, tuned
+from florum.plans import deploy, experiments, halving, importance, single, sweeps, tuned
 from florum.plans import prediction_sets as sets
 from florum.plans.grids import MODELS, REPORTED, candidates
 from florum.plans.prepare import LabelledData, featurize, prepare_labelled, prepare_rows
@@ -105,6 +105,11 @@ def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.calibration(_saved(spark, data_dir))
 
 
+def calibrated_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved TEST rows with class probabilities corrected by how often they were right."""
+    return calibrate.calibrated_probabilities(_saved(spark, data_dir))
+
+
 def train_test_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """TRAIN accuracy minus TEST accuracy per run."""
     return metrics.train_test_gap(_saved(spark, data_dir))
@@ -336,6 +341,12 @@ def best_params_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, param string, value string")
 
 
+def halving_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest candidates of each halving round with their scores; the winner is refitted and saved."""
+    with _prepared(spark, data_dir) as data:
+        return halving.halving_search(data, next_version(spark, "halving_search", data_dir)).rounds
+
+
 # --- sweeps ---------------------------------------------------------------------
 
 def _sweeper(spark: SparkSession, data_dir: str) -> sweeps.LogisticSweeper:
@@ -465,6 +476,11 @@ def sample_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.sample_drift(read_table(spark, data_dir, "field_samples"), _labelled(spark, data_dir))
 
 
+def similar_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar labelled specimens of each field sample."""
+    return neighbours.similar_specimens(read_table(spark, data_dir, "field_samples"), _labelled(spark, data_dir))
+
+
 # --- uploads ---------------------------------------------------------------------
 
 def parse_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:

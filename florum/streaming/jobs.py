@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from florum.operators.specimens import labelled_rows
 from florum.plans.deploy import fit_species_model, save_model
 from florum.plans.prepare import prepare_labelled
 from florum.session import job_path, latest_version, next_version, work_path
-from florum.sources.tables import read_table, table_files
+from florum.sources.tables import read_table, table_files, write_parquet
+from florum.streaming.drift import BASELINE, COUNTS, drift_alarms, start_drift_counts, training_medians
 from florum.streaming.scoring import start_sample_scoring
 from florum.streaming.uploads import read_parsed, start_upload_parsing
 
@@ -46,3 +48,16 @@ def stream_score_field_samples(spark: SparkSession, data_dir: str) -> DataFrame:
                                  f"{folder}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(out_dir)
+
+
+def stream_device_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shift of each device's samples from the training data, per week and measurement, after the whole stream."""
+    saved = latest_version(spark, "stream_drift_baseline", data_dir)
+    if saved is None:  # a resumed stream goes on with the medians it began with
+        labelled = labelled_rows(read_table(spark, data_dir, "specimens"), read_table(spark, data_dir, "taxa"))
+        saved = write_parquet(training_medians(labelled), next_version(spark, "stream_drift_baseline", data_dir))
+    baseline = spark.read.schema(BASELINE).parquet(saved)
+    folder = job_path(spark, "drift_stream", data_dir)
+    start_drift_counts(spark, {r.measurement: r.median for r in baseline.collect()}, table_files(data_dir, "field_samples"),
+                       read_table(spark, data_dir, "field_samples").schema, f"{folder}/counts", f"{folder}/checkpoint").awaitTermination()
+    return drift_alarms(spark.read.schema(COUNTS).parquet(f"{folder}/counts"), baseline)
