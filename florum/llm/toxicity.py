@@ -1,10 +1,11 @@
 """Score texts for toxicity with a small recurrent network over overlapping windows.
 
-Words enter the network as a word input and character inputs: how much more often the word,
-its beginning and its letter groups occur in toxic than in clean training texts.  A
+Each word enters the network as a word input, the vector learned for the word, and a character
+input, the largest values among the vectors learned for its beginnings and letter groups, so
+that unseen forms of a word are recognised by their letters.  A
 bidirectional gated recurrent network reads windows of 32 words that overlap by 8, attention
-pools its states, and a text scores as high as its worst window.  The network is trained in
-numpy from a bounded sample of labelled texts; every window of every text is scored.
+pools its states, and a text scores as high as its worst window.  The network and all vectors are
+trained together in numpy from a bounded sample of labelled texts; every window of every text is scored.
 
 Defined cases: a null or empty text is one blank window and scores accordingly low.  Labels that
 are null are not learned from.  With only one class among the labels every score is 0.  Rows are
@@ -17,7 +18,7 @@ import math
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,10 +30,14 @@ from florum.llm.workers import kept_in_worker
 from florum.sources.tables import read_table
 
 WINDOW, STRIDE = 32, 24
-HIDDEN, INPUTS = 8, 3
+HIDDEN, SIZE = 8, 4        # states per direction; values per word vector and per letter vector
+INPUTS = 2 * SIZE
 SAMPLE_PER_CLASS = 2000   # labelled texts learned from, per class
-CACHE_SIZE = 600_000
+CACHE_SIZE = 600_000      # words whose inputs are kept
+LONGEST_KEPT = 60         # letters; longer words are worked out each time
 NOT_LETTERS = re.compile(r"[\W\d_]+")
+CLEAN_WINDOWS = 3         # suspicious windows learned from in each clean text
+TABLE_RATE = 0.2          # step size of word and letter vectors
 BATCH = 4096              # windows evaluated at once
 
 
@@ -47,23 +52,28 @@ def groups(word: str) -> list[str]:
 
 @dataclass
 class Lexicon:
-    """Weights of words and letter groups, and the input vector of each word seen."""
+    """Vectors of words and letter groups, and the input of each word seen.
 
-    words: dict[str, float]
-    groups: dict[str, float]
+    ``words`` and ``groups`` give rows of the two tables; row 0 stands for everything unknown and stays zero.
+    """
+
+    words: dict[str, int]
+    groups: dict[str, int]
+    word_table: np.ndarray
+    group_table: np.ndarray
     known: dict[str, int] = field(default_factory=dict)
     vectors: np.ndarray = field(default_factory=lambda: np.zeros((1, INPUTS), np.float32))
 
     def __getstate__(self) -> dict:
-        return {"words": self.words, "groups": self.groups}
+        return {k: getattr(self, k) for k in ("words", "groups", "word_table", "group_table")}
 
     def __setstate__(self, state: dict) -> None:
         self.__init__(**state)
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """Rows of ``vectors`` for the words of each text; row 0 is the blank."""
-        if len(self.known) > CACHE_SIZE:
-            self.known, self.vectors = {}, np.zeros((1, INPUTS), np.float32)
+        if len(self.known) > CACHE_SIZE or len(self.vectors) > CACHE_SIZE:
+            self.forget()
         known, new, found = self.known, [], []
         base = len(self.vectors)
         for text in texts:
@@ -74,26 +84,34 @@ class Lexicon:
                     if row is None:
                         row = known.get(words[i])
                         if row is None:
-                            vector = self.vector(plain(words[i]))
-                            row = known[words[i]] = base + len(new) if vector else 0
-                            if vector:
-                                new.append(vector)
+                            own, letters = self.rows(plain(words[i]))
+                            row = base + len(new) if own or letters else 0
+                            if len(words[i]) <= LONGEST_KEPT:
+                                known[words[i]] = row
+                            if row:
+                                new.append((own, letters))
                         rows[i] = row
             found.append(np.array(rows, np.int32))
         if new:
-            self.vectors = np.concatenate([self.vectors, np.array(new, np.float32)])
+            starts = np.cumsum([0, *(1 + len(letters) for _, letters in new[:-1])])
+            letters = np.maximum.reduceat(self.group_table[[g for _, letters in new for g in (0, *letters)]], starts)
+            self.vectors = np.concatenate([self.vectors, np.concatenate([self.word_table[[own for own, _ in new]], letters], 1)])
         return found
 
-    def vector(self, word: str) -> tuple[float, ...] | None:
-        weights = [self.groups.get(g, 0.0) for g in groups(word)]
-        own = self.words.get(word, 0.0)
-        if not own and not any(weights):
-            return None
-        return own, max(weights, default=0.0), sum(weights[:3]) / 3
+    def forget(self) -> None:
+        """Drop the inputs of words seen, as after a change of the tables."""
+        self.known, self.vectors = {}, np.zeros((1, INPUTS), np.float32)
+
+    def rows(self, word: str) -> tuple[int, list[int]]:
+        """Table rows of a word and of its known letter groups."""
+        return self.words.get(word, 0), [self.groups[g] for g in groups(word) if g in self.groups]
 
 
 def weigh(texts: list[str], toxic: np.ndarray) -> Lexicon:
-    """Smoothed log-odds of words and letter groups, by the number of texts that hold them."""
+    """Tables to start training from: small random vectors for words and letter groups in three or more texts.
+
+    The first value is the smoothed log-odds of the word or group, by the number of texts that hold it.
+    """
     counts = [(Counter(), Counter()), (Counter(), Counter())]
     for text, y in zip(texts, toxic):
         words = {plain(w) for w in text.split()}
@@ -101,19 +119,53 @@ def weigh(texts: list[str], toxic: np.ndarray) -> Lexicon:
         counts[y][1].update({g for w in words for g in groups(w)})
     n = [max(1, int((toxic == y).sum())) for y in (0, 1)]
     prior = 2.0  # texts of either class added to each count
-
-    def log_odds(clean: Counter, bad: Counter) -> dict[str, float]:
-        weights = {}
-        for key in clean.keys() | bad.keys():
-            if clean[key] + bad[key] >= 3:
-                rate = (clean[key] + bad[key]) / (n[0] + n[1])
-                w = math.log((bad[key] + 1 + prior * rate) / (n[1] + 1 + prior)) - math.log(
-                    (clean[key] + 1 + prior * rate) / (n[0] + 1 + prior))
-                if abs(w) > 0.5:
-                    weights[key] = round(w / 4, 4)
-        return weights
-
-    return Lexicon(log_odds(counts[0][0], counts[1][0]), log_odds(counts[0][1], counts[1][1]))
+    random = np.random.default_rng(3)
+
+    def table(clean: Counter, bad: Counter) -> tuple[dict[str, int], np.ndarray]:
+        often = sorted(key for key in clean.keys() | bad.keys() if key and clean[key] + bad[key] >= 3)
+        vectors = random.normal(0, 0.02, (len(often) + 1, SIZE)).astype(np.float32)
+        vectors[0] = 0
+        for row, key in enumerate(often, 1):
+            rate = (clean[key] + bad[key]) / (n[0] + n[1])
+            w = math.log((bad[key] + 1 + prior * rate) / (n[1] + 1 + prior)) - math.log(
+                (clean[key] + 1 + prior * rate) / (n[0] + 1 + prior))
+            vectors[row, 0] = w / 4 if abs(w) > 0.5 else 0
+        return {key: row for row, key in enumerate(often, 1)}, vectors
+
+    (words, word_table), (letters, group_table) = (table(counts[0][i], counts[1][i]) for i in (0, 1))
+    return Lexicon(words, letters, word_table, group_table)
+
+
+class Inputs:
+    """The inputs of training windows, computed from the tables so that these can be learned."""
+
+    def __init__(self, lexicon: Lexicon, words: list[str], windows: np.ndarray):
+        """``windows`` holds positions in ``words``; position 0 is the blank."""
+        found = [lexicon.rows(w) for w in words]
+        self.lexicon, self.windows = lexicon, windows
+        self.own = np.array([own for own, _ in found])
+        self.letters = np.zeros((len(words), 1 + max(len(g) for _, g in found)), int)  # row 0 is always among them
+        for at, (_, g) in enumerate(found):
+            self.letters[at, :len(g)] = g
+
+    def of(self, rows: np.ndarray) -> tuple[np.ndarray, Callable]:
+        """Inputs of some windows, and a function from their gradient to those of the two tables."""
+        used, place = np.unique(self.windows[rows], return_inverse=True)
+        letters = self.letters[used]
+        values = self.lexicon.group_table[letters]
+        largest = values.argmax(1)
+        x = np.concatenate([self.lexicon.word_table[self.own[used]], np.take_along_axis(values, largest[:, None], 1)[:, 0]], 1)
+
+        def back(d_x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            d = np.zeros_like(x)
+            np.add.at(d, place.ravel(), d_x.reshape(-1, INPUTS))
+            tables = np.zeros_like(self.lexicon.word_table), np.zeros_like(self.lexicon.group_table)
+            np.add.at(tables[0], self.own[used], d[:, :SIZE])
+            np.add.at(tables[1], (np.take_along_axis(letters, largest, 1), np.arange(SIZE)), d[:, SIZE:])
+            tables[0][0] = tables[1][0] = 0
+            return tables
+
+        return x[place.reshape(self.windows[rows].shape)], back
 
 
 def windows(ids: np.ndarray) -> np.ndarray:
@@ -160,8 +212,8 @@ class Network:
         logits = pooled @ p["out"] + p["bias"]
         return (logits, (both, merged, weights, pooled, saved)) if keep else logits
 
-    def gradients(self, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean logistic loss, by back-propagation through time."""
+    def gradients(self, x: np.ndarray, y: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Gradients of the mean logistic loss for the parameters and for ``x``, by back-propagation through time."""
         p = self.p
         logits, (both, merged, weights, pooled, saved) = self.forward(x, keep=True)
         d = (sigmoid(logits) - y) / len(y)
@@ -173,7 +225,7 @@ class Network:
         g["at"] = np.einsum("tn,tnh->h", d_scores, merged)
         d_merged = weights[..., None] * d_pooled + d_scores[..., None] * p["at"]
         d_states = np.stack([d_merged[..., :HIDDEN], d_merged[::-1, :, HIDDEN:]], axis=1)
-        dh = np.zeros_like(d_states[0])
+        dh, d_both = np.zeros_like(d_states[0]), np.zeros_like(both)
         for t in reversed(range(len(saved))):
             h, z, r, c, own = saved[t]
             dh = dh + d_states[t]
@@ -183,24 +235,31 @@ class Network:
             d_gates = np.concatenate([dz, dr, dc], axis=-1)
             d_own = np.concatenate([dz, dr, dc * r], axis=-1)
             g["wx"] += both[:, :, t].transpose(0, 2, 1) @ d_gates
+            d_both[:, :, t] = d_gates @ p["wx"].transpose(0, 2, 1)
             g["b"] += d_gates.sum(1, keepdims=True)
             g["wh"] += h.transpose(0, 2, 1) @ d_own
             dh = dh * z + d_own @ p["wh"].transpose(0, 2, 1)
-        return g
+        return g, d_both[0] + d_both[1][:, ::-1]
 
-    def fit(self, x: np.ndarray, y: np.ndarray, epochs: int = 30, batch: int = 256, rate: float = 0.01) -> None:
-        """Adam over shuffled batches; repeatable."""
+    def fit(self, inputs: Inputs, y: np.ndarray, epochs: int = 12, batch: int = 256, rate: float = 0.01) -> None:
+        """Adam over shuffled batches, and plain gradient steps for the tables of its inputs; repeatable."""
         random = np.random.default_rng(11)
-        m, v, step = ({k: np.zeros_like(a) for k, a in self.p.items()} for _ in range(2)), None, 0
-        m, v = m
+        m, v = ({k: np.zeros_like(a) for k, a in self.p.items()} for _ in range(2))
+        step = 0
         for _ in range(max(epochs, -(-400 * batch // max(1, len(y))))):
             for rows in np.array_split(random.permutation(len(y)), -(-len(y) // batch)):
                 step += 1
-                for k, g in self.gradients(x[rows], y[rows]).items():
-                    m[k] = 0.9 * m[k] + 0.1 * g
-                    v[k] = 0.999 * v[k] + 0.001 * g * g
+                x, back = inputs.of(rows)
+                gradients, d_x = self.gradients(x, y[rows])
+                for k, g in gradients.items():
+                    m[k] += 0.1 * (g - m[k])
+                    v[k] += 0.001 * (g * g - v[k])
                     self.p[k] -= (rate * (m[k] / (1 - 0.9 ** step)) / (np.sqrt(v[k] / (1 - 0.999 ** step)) + 1e-8)
                                   ).astype(np.float32)
+                # Plain steps: a word seen once hardly moves, so it is not learned by heart.
+                for table, g in zip((inputs.lexicon.word_table, inputs.lexicon.group_table), back(d_x)):
+                    table -= TABLE_RATE * g
+        inputs.lexicon.forget()
 
 
 @dataclass
@@ -234,18 +293,17 @@ def fit_toxicity(labelled: DataFrame, key_col: str = "doc_id", text_col: str = "
     texts = [r.text for r in rows]
     lexicon = weigh(texts, toxic)
     random = np.random.default_rng(5)
-    x, y = [], []
-    for ids, label in zip(lexicon.ids(texts), toxic):
-        own = lexicon.vectors[windows(ids)]
-        weight = own.sum(axis=2).max(axis=1)
-        worst = np.argsort(-weight)[:1 if label else 3]  # a toxic text may be clean in all other windows
-        x.append(own[worst])
-        y += [label] * len(worst)
+    places, chosen, y = {"": 0}, [], []
+    for text, ids, label in zip(texts, lexicon.ids(texts), toxic):
+        at = windows(np.array([places.setdefault(plain(w), len(places)) for w in text.split()], np.int32))
+        weight = lexicon.vectors[windows(ids)][..., [0, SIZE]].sum(axis=2).max(axis=1)
+        worst = np.argsort(-weight)[:1 if label else CLEAN_WINDOWS]  # a toxic text may be clean in all other windows
         if not label:
-            x.append(own[random.integers(len(own), size=1)])
-            y.append(0)
+            worst = np.append(worst, random.integers(len(at)))
+        chosen.append(at[worst])
+        y += [label] * len(worst)
     network = Network()
-    network.fit(np.concatenate(x), np.array(y, np.float32))
+    network.fit(Inputs(lexicon, list(places), np.concatenate(chosen)), np.array(y, np.float32))
     return ToxicityModel(lexicon, network)
 
 
