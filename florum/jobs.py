@@ -17,7 +17,7 @@ from florum.operators import agreement, calibrate, drift, intervals, metrics, ne
 from florum.operators.labels import label_index as label_index_table
 from florum.operators.scaling import MINMAX, STANDARD, scaled_columns
 from florum.operators.specimens import FEATURES, labelled_rows, validate_specimens
-from florum.plans import deploy, experiments, halving, importance, single, sweeps, tuned
+from florum.plans import deploy, experiments, halving, importance, rules, single, sweeps, tuned
 from florum.plans import prediction_sets as sets
 from florum.plans.grids import MODELS, REPORTED, candidates
 from florum.plans.prepare import LabelledData, featurize, prepare_labelled, prepare_rows
@@ -405,6 +405,24 @@ def refit_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(write_parquet(classified, next_version(spark, "classified_samples", data_dir)))
 
 
+def export_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The species classifier as a table of weights per centimetre, written as one headed CSV file.
+
+    Each complete run replaces the file of the one before (see ``florum.session.latest_version``).
+    """
+    with _prepared(spark, data_dir) as data:
+        table = deploy.weight_table(deploy.fit_species_model(data))
+    path = write_csv(table.coalesce(1), next_version(spark, "model_weights", data_dir))
+    return read_csv(spark, path, schema=table.schema)
+
+
+def identification_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned decision tree as measurement rules that lead to a species, each with its reliability."""
+    with _prepared(spark, data_dir) as data:
+        job = tuned.tune("decision_tree", data, next_version(spark, "identification_key", data_dir))
+        return rules.identification_key(job.tuning.best_model, data, job.feature_model.transform(data.rows))
+
+
 def decision_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted species over meshes of the sepal pair and the petal pair."""
     with _prepared(spark, data_dir) as data:
@@ -428,6 +446,20 @@ def clean_training(spark: SparkSession, data_dir: str) -> DataFrame:
         return experiments.clean_training(data, next_version(spark, "faulty_training_rows", data_dir))
 
 
+def balanced_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TEST precision and recall per classifier and species, trained with and without rare species weighted up."""
+    with _prepared(spark, data_dir) as data:
+        return experiments.balanced_training(data)
+
+
+def unseen_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy per collection site, judged by models that know the site and by models that don't."""
+    rows = labelled_rows(read_table(spark, data_dir, "specimens"), read_table(spark, data_dir, "taxa"), keep=["site_id"])
+    with prepare_rows(rows, FEATURES, "specimen_id") as data:
+        path = write_parquet(experiments.unseen_sites(data), next_version(spark, "unseen_sites", data_dir))
+    return spark.read.parquet(path)
+
+
 def scaling_leak(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the TEST figures owe to scaling that has seen the TEST rows."""
     with _prepared(spark, data_dir) as data:

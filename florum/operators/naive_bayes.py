@@ -30,7 +30,7 @@ from florum.operators.metrics import class_counts, confusion_counts, weighted_me
 @dataclass(frozen=True)
 class ClassStats:
     """Sufficient statistics of one class: row count and per-feature sums."""
-    count: int
+    count: float
     sums: tuple[float, ...]
 
 
@@ -122,6 +122,11 @@ def collect_fold_stats(rows: DataFrame, features: list[Column | str], num_classe
     return out
 
 
+def weighted(stats: list[ClassStats], weights: list[float]) -> list[ClassStats]:
+    """Statistics as if each row of class k counted as ``weights[k]`` rows."""
+    return [ClassStats(s.count * w, tuple(v * w for v in s.sums)) for s, w in zip(stats, weights)]
+
+
 def combine(parts: list[list[ClassStats]]) -> list[ClassStats]:
     """Add per-class statistics of several row sets."""
     out = []

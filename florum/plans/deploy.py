@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from florum.functions.arrays import argmax_index
@@ -33,6 +34,23 @@ def fit_species_model(data: LabelledData, estimator=None, scaling: str = STANDAR
     return pipeline.fit(data.rows)
 
 
+def weight_table(model: PipelineModel, features: list[str] = FEATURES) -> DataFrame:
+    """A fitted logistic regression as one row per class: an intercept and a weight per unit of each feature.
+
+    A class scores its intercept plus the sum of weight times measurement, without any scaling.  The highest
+    score is the prediction, and the softmax of the scores gives the model's probabilities.  Each column is
+    shifted to sum to 0 over the classes, which changes no probability.
+    """
+    _, scaler, classifier, decode = model.stages
+    mean, deviation = scaler.mean.toArray(), scaler.std.toArray()
+    weights = classifier.coefficientMatrix.toArray() * np.divide(1.0, deviation, out=np.zeros_like(deviation), where=deviation > 0)
+    table = np.column_stack([classifier.interceptVector.toArray() - weights @ mean, weights])
+    table -= table.mean(axis=0)
+    rows = [(float(k), name, *table[k].tolist()) for k, name in enumerate(decode.getLabels())]
+    return SparkSession.active().createDataFrame(
+        rows, "label double, class string, intercept double, " + ", ".join(f"w_{name} double" for name in features))
+
+
 def save_model(model: PipelineModel, path: str) -> str:
     """Save a fitted model to ``path`` (replacing an earlier one)."""
     model.write().overwrite().save(path)

@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from florum.functions.arrays import array_at
 from florum.operators import naive_bayes as nb
 from florum.operators.labels import class_of
 from florum.operators.metrics import classification_report
@@ -49,16 +50,23 @@ def fit_and_score(model: str, data: LabelledData, estimator=None) -> DataFrame:
             .select(*SCORED_COLUMNS, "prediction", "probability"))
 
 
-def fixed_scorer(model: str, data: LabelledData) -> Callable[[DataFrame], DataFrame]:
-    """Fit on all TRAIN rows; the function returned adds ``prediction`` to any rows with the measurements."""
+def fixed_scorer(model: str, data: LabelledData, class_weights: list[float] | None = None) -> Callable[[DataFrame], DataFrame]:
+    """Fit on all TRAIN rows; the function returned adds ``prediction`` to any rows with the measurements.
+
+    With ``class_weights`` (by label), a TRAIN row counts as that many rows of its class.
+    """
     if model == "naive_bayes":
         prepared, scaling = featurize(data, MINMAX)
         x = clipped_features(data.features)
         stats = nb.collect_fold_stats(train_rows(prepared).withColumn("_one", F.lit(0)), x, data.num_classes, fold_col="_one")[0]
-        fitted = nb.fit_from_stats(stats, 1.0)
+        fitted = nb.fit_from_stats(nb.weighted(stats, class_weights) if class_weights else stats, 1.0)
         return lambda rows: nb.predict(scaling.transform(rows), fitted, x)
     prepared, scaling = featurize(data, SINGLE_SCALING[model])
-    learned = fixed_estimator(model, data).fit(train_rows(prepared))
+    estimator, train = fixed_estimator(model, data), train_rows(prepared)
+    if class_weights:
+        estimator.setWeightCol("row_weight")
+        train = train.withColumn("row_weight", array_at(F.array(*map(F.lit, class_weights)), "label"))
+    learned = estimator.fit(train)
     return lambda rows: learned.transform(scaling.transform(rows))
 
 
