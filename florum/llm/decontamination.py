@@ -30,6 +30,7 @@ COVERAGE = 0.5
 FILTER_BITS = 23      # the filter has 2^23 bits (1 MB) whatever the benchmark's size
 FILTER_SHIFTS = (41, 18)  # each seed sets two bits, from these parts of its hash
 TEXTS_AT_ONCE = 500
+MATCHES_AT_ONCE = 1 << 20  # of seeds in a text and an item
 
 
 def text_key(text_col: str) -> Column:
@@ -72,6 +73,36 @@ def _seed_filter(items: DataFrame) -> np.ndarray:
     return bits.view(np.uint8)
 
 
+def _joined(i: np.ndarray, j: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of ``n`` seeds from ``i`` in the text and ``j`` in the item, each joined with those that continue it."""
+    by = np.lexsort((i, i - j))  # by diagonal
+    i, j, n = i[by], j[by], n[by]
+    new = np.flatnonzero(np.concatenate([[True], (i[1:] != (i + n)[:-1]) | (j[1:] != (j + n)[:-1])]))
+    return i[new], j[new], np.add.reduceat(n, new)
+
+
+def _common_runs(text: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The longest runs of seeds in common: start in the text, start in the item, number of seeds.
+
+    A part of the text is matched at a time, so that two texts that repeat one word don't fill the memory.
+    """
+    order = np.argsort(item, kind="stable")
+    low, high = np.searchsorted(item[order], text, "left"), np.searchsorted(item[order], text, "right")
+    at = np.flatnonzero(high > low)
+    low, count = low[at], (high - low)[at]
+    ends = np.cumsum(count)
+    if not len(at):
+        return at, at, at
+    cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1], MATCHES_AT_ONCE), "right")).tolist()
+    found = []
+    for first, last in zip(cuts, [*cuts[1:], len(at)]):
+        n = count[first:last]
+        i = np.repeat(at[first:last], n)
+        j = order[np.arange(len(i)) + np.repeat(low[first:last] - np.cumsum(n) + n, n)]
+        found.append(_joined(i, j, np.ones(len(i), np.int64)))
+    return found[0] if len(found) == 1 else _joined(*map(np.concatenate, zip(*found)))
+
+
 def tile(text: np.ndarray, item: np.ndarray, least: int = SEED_WORDS) -> list[tuple[int, int, int]]:
     """Greedy string tiling of two word sequences: tiles (start in text, start in item, length).
 
@@ -81,24 +112,17 @@ def tile(text: np.ndarray, item: np.ndarray, least: int = SEED_WORDS) -> list[tu
     least = min(least, len(item))
     if len(text) < least or not least:
         return []
-    runs, own = shingles(text, least), shingles(item, least)
-    order = np.argsort(own, kind="stable")
-    low, high = np.searchsorted(own[order], runs, "left"), np.searchsorted(own[order], runs, "right")
-    i = np.repeat(np.arange(len(runs)), high - low)
-    j = order[np.arange(len(i)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + np.repeat(low, high - low)]
-    by = np.lexsort((i, i - j))                      # seeds in a row on one diagonal form a run
-    i, j = i[by], j[by]
-    new = np.flatnonzero(np.concatenate([[True], (np.diff(i) != 1) | (np.diff(j) != 1)])) if len(i) else i
-    lengths = np.diff(np.append(new, len(i))) + least - 1
-    heap = [(-int(n), int(a), int(b)) for n, a, b in zip(lengths, i[new], j[new])]
+    heap = [(1 - least - n, a, b) for a, b, n in zip(*(c.tolist() for c in _common_runs(shingles(text, least), shingles(item, least))))]
     heapq.heapify(heap)
     marked_text, marked_item, tiles = np.zeros(len(text), bool), np.zeros(len(item), bool), []
-    while heap:
+    left = min(len(text), len(item))
+    while heap and left >= least:  # no tile fits into fewer words
         n, a, b = heapq.heappop(heap)
         taken = marked_text[a:a - n] | marked_item[b:b - n]
         if not taken.any():
             tiles.append((a, b, -n))
             marked_text[a:a - n] = marked_item[b:b - n] = True
+            left += n
             continue
         edges = np.flatnonzero(np.diff(np.concatenate([[True], taken, [True]]).astype(np.int8)))
         for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):  # what is left of the run

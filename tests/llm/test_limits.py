@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
+
 import corpus_pipeline
 from florum.llm import decontamination, line_dedup, near_duplicates, packing, token_store, tokens
 from florum.session import work_path
@@ -48,6 +52,43 @@ def test_phrase_common_to_texts_and_items_makes_no_pairs(spark, monkeypatch):
     assert {r.item_id for r in leaks.collect()} == {0, 1, 2, 3, 4} and tiled == [5]
 
 
+def plain_tiles(text, item, least):
+    """Greedy string tiling by trying every pair of positions again for each tile."""
+    used_text, used_item, tiles = set(), set(), []
+    while True:
+        best = (0, 0, 0)
+        for a in range(len(text)):
+            for b in range(len(item)):
+                n = 0
+                while a + n < len(text) and b + n < len(item) and text[a + n] == item[b + n] and a + n not in used_text and b + n not in used_item:
+                    n += 1
+                best = min(best, (-n, a, b))
+        n, a, b = -best[0], *best[1:]
+        if n < least:
+            return tiles
+        tiles.append((a, b, n))
+        used_text |= set(range(a, a + n))
+        used_item |= set(range(b, b + n))
+
+
+def test_tiles_do_not_depend_on_the_parts_matched_at_a_time(monkeypatch):
+    draw = np.random.default_rng(4)
+    for at_once in (1, 7, 50, 1 << 20):
+        monkeypatch.setattr(decontamination, "MATCHES_AT_ONCE", at_once)
+        for kinds in (1, 2, 3, 6) * 5:
+            text, item = (draw.integers(0, kinds, draw.integers(3, n)).astype(np.uint64) for n in (40, 25))
+            assert decontamination.tile(text, item, 3) == plain_tiles(text.tolist(), item.tolist(), 3)
+
+
+def test_one_word_repeated_in_text_and_item_fits_in_memory():
+    tracemalloc.start()
+    try:
+        tiles = decontamination.tile(np.ones(200_000, np.uint64), np.ones(100, np.uint64))
+        assert tiles == [(0, 0, 100)] and tracemalloc.get_traced_memory()[1] < 200e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_pipeline_keeps_columns_of_its_users(spark):
     docs = spark.createDataFrame([(i, f"text {i}\na line that all of the texts share", 7, 8, 9) for i in range(4)],
                                  "doc_id bigint, text string, n_lines int, n_dropped int, score int")
