@@ -28,6 +28,12 @@ def training_medians(labelled: DataFrame, features: list[str] = FEATURES) -> Dat
     return labelled.sparkSession.createDataFrame([(f, m, s) for (f, m), s in zip(medians.items(), shares)], BASELINE)
 
 
+def batch_counts(batch: DataFrame) -> DataFrame:
+    """The counts of one micro-batch in a single partition; they are added up by many tasks before."""
+    counts = batch.groupBy("device", "week", "v.measurement").agg(F.count("*").alias("samples"), F.sum("v.above").alias("above"))
+    return counts.repartition(1)
+
+
 def start_drift_counts(spark: SparkSession, medians: dict[str, float], source: str, schema, out_dir: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start counting samples arriving under ``source`` per device, week and measurement."""
@@ -41,8 +47,7 @@ def start_drift_counts(spark: SparkSession, medians: dict[str, float], source: s
                                  for f, m in medians.items())))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("device", "week", "v.measurement").agg(F.count("*").alias("samples"), F.sum("v.above").alias("above"))
-        counts.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
+        batch_counts(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
 
     writer = samples.select("device", week.alias("week"), values.alias("v")).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -11,6 +11,7 @@ from florum.plans.deploy import classify, fit_species_model, save_model
 from florum.plans.prepare import prepare_labelled
 from florum.sources.tables import read_table
 from florum.sources.uploads import PARSED_COLUMNS, parse_upload_lines
+from florum.streaming.drift import batch_counts
 from florum.streaming.scoring import start_sample_scoring
 from florum.streaming.uploads import read_parsed, read_quarantine, start_upload_parsing
 from tests.conftest import assert_same_rows
@@ -87,3 +88,12 @@ def test_sample_stream_scores_each_sample_once(spark, sf0001, tmp_path):
     assert {r["sample_id"]: r["species"] for r in result.collect()} == expected
     sums = result.select(F.aggregate("probability", F.lit(0.0), lambda a, x: a + x).alias("s"))
     assert all(abs(r["s"] - 1.0) < 1e-9 for r in sums.collect())
+
+
+def test_batch_counts_are_added_up_by_many_tasks(spark):
+    """One partition is written, but no task holds the aggregation tables of all partitions."""
+    batch = spark.range(100).selectExpr("cast(id % 5 as string) AS device", "timestamp_ntz'2024-01-01' AS week",
+                                        "struct('petal_width' AS measurement, id % 2 AS above) AS v")
+    found = batch_counts(batch)
+    assert found.rdd.getNumPartitions() == 1 and found.count() == 5
+    assert found._jdf.queryExecution().optimizedPlan().toString().startswith("Repartition 1, true")
