@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from florum.llm.components import connected_components
@@ -84,15 +84,16 @@ def _lists(classes: DataFrame, percent: int) -> DataFrame:
     """Inverted lists (key, id): classes under their rarest retained values.
 
     Where these are common, two neighbouring values make a key."""
+    # Counted where they meet, so that this largest table is shuffled by value only once.
     postings = classes.select("id", "n", F.posexplode("sketch").alias("place", "value"))
-    shared = postings.groupBy("value").agg(F.count("*").alias("df")).filter("df > 1")
+    shared = postings.withColumn("df", F.count("*").over(Window.partitionBy("value"))).filter("df > 1")
     listed, small = listed_values(percent), math.floor(SKETCH * percent / 100)
     # Sets smaller than `small` and all that could be linked to them are retained whole, so
     # the number of values that may be missing is exact there.
     most = F.when(F.col("n") <= small, F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).otherwise(listed)
     kept = F.least("n", F.lit(SKETCH))
     found = F.sort_array(F.collect_list(F.struct("df", "value", "place")))
-    known = postings.join(shared, "value").groupBy("id", "n").agg(found.alias("found")).withColumn(
+    known = shared.groupBy("id", "n").agg(found.alias("found")).withColumn(
         "take", (most - (kept - F.size("found"))).cast("int")).filter("take > 0")
     rare = F.slice("found", 1, F.col("take"))
     neighbours = neighbouring_values(percent)

@@ -15,6 +15,7 @@ from florum.llm.storage import stored
 BLOCK = 2000              # members of a group, and the sum of their weights, that meet in one task
 BLOCK_WEIGHT = 4_000_000
 TEXTS_AT_ONCE = 500
+SENT_IDS = 5_000_000      # ids that each executor can hold, to leave out the texts of other documents
 Link = Callable[[np.ndarray, list[bytes]], np.ndarray]
 TASK = ["key", "chunk", "block"]
 
@@ -70,7 +71,7 @@ def meeting_keys(postings: DataFrame) -> DataFrame:
     postings = postings.repartition("key")  # shuffled once, for the aggregate and for the join
     groups = postings.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("a"),
                                          F.bit_xor(F.xxhash64("id", F.lit(1))).alias("b")).filter("n > 1")
-    return postings.join(groups.groupBy("a", "b", "n").agg(F.min("key").alias("key")).select("key"), "key")
+    return postings.join(groups.groupBy("a", "b", "n").agg(F.min("key").alias("key")), "key", "left_semi")
 
 
 def _links(rows: DataFrame, link: Link) -> DataFrame:
@@ -143,8 +144,11 @@ def with_shingles(docs: DataFrame, id_col: str, text_col: str, words: int) -> Ca
                     yield part.drop(columns="text").assign(
                         payload=[s.tobytes() for s in shingle_sets(part["text"].tolist(), words)])
 
-        kept = stored(rows.select("key", "id", "to"), "compared")  # of known size: if small, texts aren't shuffled
+        kept = stored(rows.select("key", "id", "to"), "compared")
         texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+        members = kept.select("id").distinct()
+        if members.count() <= SENT_IDS:  # then only the texts to compare are shuffled
+            texts = texts.join(F.broadcast(members), "id", "left_semi")
         return kept.join(texts, "id").select(*kept.columns, "text").mapInPandas(
             run, kept.withColumn("payload", F.lit(b"")).schema)
     return load

@@ -7,7 +7,7 @@ import tracemalloc
 import numpy as np
 
 import corpus_pipeline
-from florum.llm import decontamination, line_dedup, near_duplicates, packing, token_store, tokens
+from florum.llm import decontamination, line_dedup, near_duplicates, packing, set_links, token_store, tokens
 from florum.session import work_path
 
 LARGE = 2**60 + 1
@@ -95,3 +95,26 @@ def test_pipeline_keeps_columns_of_its_users(spark):
     kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
     assert kept.columns == docs.columns
     assert {tuple(r)[2:] for r in kept.collect()} == {(7, 8, 9)}
+
+
+def test_sketch_postings_are_shuffled_once(spark):
+    """The largest table of the search goes over the network by value once, whatever its size."""
+    classes = spark.range(40).selectExpr("id", "4L as n", "transform(sequence(0, 3), i -> (id div 2) * 4 + i) as sketch")
+    lists = near_duplicates._lists(classes, 85)
+    assert lists.select("id").distinct().count() == 40
+    assert lists._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(value") == 1
+
+
+def test_only_compared_texts_are_shuffled(spark):
+    """Texts of documents that meet no other one are left out before the join with the groups."""
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(50)], "doc_id bigint, text string")
+    groups = spark.createDataFrame([(1, 3, [0]), (1, 4, [0])], "key bigint, id bigint, to array<int>")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        loaded = set_links.with_shingles(docs, "doc_id", "text", 3)(groups)
+        assert {r.id for r in loaded.collect()} == {3, 4}
+        plan = loaded._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
