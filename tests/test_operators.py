@@ -248,3 +248,12 @@ def test_measurement_anomalies_flag_mm_and_zero(spark):
     out = {r["source_file"]: (r["n"], r["n_mm"], r["n_zero"])
            for r in measurement_anomalies(df).collect()}
     assert out == {"a": (20, 0, 0), "b": (3, 1, 1)}
+
+
+def test_naive_bayes_computes_features_once_a_row(spark, capsys):
+    """Scores are plain sums over a column of features; inside a lambda, each class would compute the features again."""
+    df = spark.createDataFrame([(1.0, 2.0)], ["a", "b"])
+    model = nb.fit_from_stats([nb.ClassStats(3, (1.5, 1.5)), nb.ClassStats(2, (0.5, 2.5))], 1.0)
+    nb.predict(df, model, [F.sqrt("a"), F.sqrt("b")]).select("prediction").explain()
+    plan = capsys.readouterr().out
+    assert "zip_with" not in plan and plan.count("SQRT(a") == 1
