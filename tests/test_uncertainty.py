@@ -59,6 +59,13 @@ def test_shuffling_rearranges_one_feature(spark):
     assert all(r.a == r.label % 7 for r in changed) and sum(r.b == -r.label for r in changed) < 20
 
 
+def test_shuffled_variants_are_made_as_they_are_read(spark, capsys):
+    """Only the pairs of rows are stored, not every variant of them."""
+    shuffled_variants(spark.range(20).selectExpr("id as label", "id * 1.0D as a", "id * 2.0D as b"), ["a", "b"]).explain()
+    assert "Generate inline" in capsys.readouterr().out
+
+
+
 def test_importance_of_measurements(spark, sf0001):
     found = jobs.permutation_importance(spark, sf0001).collect()
     assert len(found) == 20
